@@ -274,3 +274,66 @@ def delete_blockers(spark, root):
 
 def assign_identity(spark, root):
     return loading.assign_identity(_t(spark, root, "monthly_bill"), start=0)
+
+
+# ------------------------------------------------------------ streaming
+
+def _stream_source(spark, root, name):
+    from estate.streaming.sources import stream_table
+    return stream_table(spark, root, name, glob=f"{name}.parquet")
+
+
+def stream_bill_intake(spark, root, out=None):
+    from estate.streaming import bills
+    store = out or work_dir(spark, "stream_bill_intake")
+    t = _t(spark, root, "apartment", "service", "contractor")
+    q = bills.start_bill_intake(_stream_source(spark, root, "monthly_bill"), t, AS_OF, store, f"{store}/_checkpoint")
+    q.awaitTermination()
+    return bills.intake_result(spark, store)
+
+
+def stream_service_frequency(spark, root, out=None):
+    from estate.streaming import bills
+    store = out or work_dir(spark, "stream_service_frequency")
+    t = _t(spark, root, "service")
+    q = bills.start_service_counts(_stream_source(spark, root, "monthly_bill"), t["service"], store,
+                                   f"{store}/_checkpoint")
+    q.awaitTermination()
+    return bills.service_counts(spark, store)
+
+
+def stream_apartment_spend(spark, root, out=None):
+    from estate.streaming import bills
+    store = out or work_dir(spark, "stream_apartment_spend")
+    t = _t(spark, root, "apartment", "service")
+    q = bills.start_apartment_spend(_stream_source(spark, root, "monthly_bill"), t["apartment"], t["service"], store,
+                                    f"{store}/_checkpoint")
+    q.awaitTermination()
+    return bills.apartment_spend(spark, store)
+
+
+def stream_late_bill_alerts(spark, root, out=None):
+    from estate.streaming import bills
+    store = out or work_dir(spark, "stream_late_bill_alerts")
+    q = bills.start_late_bill_alerts(_stream_source(spark, root, "monthly_bill"), store, f"{store}/_checkpoint")
+    q.awaitTermination()
+    return bills.late_bill_alerts(spark, store)
+
+
+def stream_guest_counts_hourly(spark, root, out=None):
+    from estate.streaming import guests
+    store = out or work_dir(spark, "stream_guest_counts_hourly")
+    hosts = community.host_buildings(_t(spark, root, "person", "apartment"))
+    q = guests.start_hourly_guest_counts(_stream_source(spark, root, "guest"), hosts, store, f"{store}/_checkpoint")
+    q.awaitTermination()
+    return guests.hourly_guest_counts(spark, store).select("building_id", "hour_start", "visits")
+
+
+def stream_people_intake(spark, root, out=None):
+    from estate.streaming import people
+    store = out or work_dir(spark, "stream_people_intake")
+    t = _t(spark, root, "apartment")
+    q = people.start_people_intake(_stream_source(spark, root, "person"), t["apartment"], demo_keyring(spark),
+                                   CIPHER_KEY_ID, TOKEN_KEY_ID, store, f"{store}/_checkpoint")
+    q.awaitTermination()
+    return people.intake_result(spark, store)
