@@ -337,3 +337,21 @@ def stream_people_intake(spark, root, out=None):
                                    CIPHER_KEY_ID, TOKEN_KEY_ID, store, f"{store}/_checkpoint")
     q.awaitTermination()
     return people.intake_result(spark, store)
+
+
+# ------------------------------------------------------------ SQL
+
+def _paths(root, names):
+    from estate.sources.tables import table_path
+    return {n: table_path(root, n) for n in names}
+
+
+def publish_report_views(spark, root):
+    from estate.plans import sqlapi
+    return sqlapi.publish_report_views(spark, _paths(root, sqlapi.VIEW_BASES))
+
+
+def register_sql_functions(spark, root):
+    from estate.plans import sqlapi
+    return sqlapi.bills_through_sql_functions(
+        spark, _paths(root, ["monthly_bill", "apartment", "service", "contractor"]), AS_OF)
