@@ -355,3 +355,78 @@ def register_sql_functions(spark, root):
     from estate.plans import sqlapi
     return sqlapi.bills_through_sql_functions(
         spark, _paths(root, ["monthly_bill", "apartment", "service", "contractor"]), AS_OF)
+
+
+# ------------------------------------------------------------ refresh and export
+
+def nightly_refresh(spark, root, out=None):
+    from estate.plans import refresh
+    result, _ = refresh.nightly_refresh(_t(spark, root, *SPECS), out or work_dir(spark, "nightly_refresh"), AS_OF,
+                                        demo_keyring(spark), CIPHER_KEY_ID, TOKEN_KEY_ID)
+    return result
+
+
+def export_monthly_statements(spark, root, out=None):
+    from estate.plans import refresh
+    return refresh.export_monthly_statements(_t(spark, root, "monthly_bill", "apartment", "service"),
+                                             out or work_dir(spark, "export_monthly_statements"))
+
+
+# ------------------------------------------------------------ approximate and sampled
+
+def approx_distinct_attendees_monthly(spark, root):
+    from estate.plans import approx
+    return approx.approx_distinct_attendees_monthly(_t(spark, root, "event_attendee", "community_event"))
+
+
+def approx_spend_percentiles(spark, root):
+    from estate.plans import approx
+    return approx.approx_spend_percentiles(_t(spark, root, "apartment", "monthly_bill", "service"))
+
+
+def approx_heavy_hitter_services(spark, root):
+    from estate.plans import approx
+    return approx.heavy_hitter_services(_t(spark, root, "monthly_bill", "service"))
+
+
+def sample_bills_for_audit(spark, root):
+    from estate.plans import approx
+    return approx.sample_bills_for_audit(_t(spark, root, "monthly_bill", "service"))
+
+
+def rotate_ssn_key(spark, stored_root, out=None):
+    """Re-encrypt the person table stored under `stored_root` from the current to the next demo key."""
+    from estate.plans import loading
+    from estate.sources import snapshots
+    stored = spark.read.parquet(f"{stored_root}/person")
+    out = out or work_dir(spark, "rotate_ssn_key")
+    version = snapshots.new_version()
+    rotated = loading.rotate_ssn_key(stored, demo_keyring(spark), CIPHER_KEY_ID, NEXT_CIPHER_KEY_ID)
+    rotated.write.parquet(f"{snapshots.version_path(out, version)}/person")
+    snapshots.commit(spark, out, version, ["person"])
+    return snapshots.read_output(spark, out, "person", version)
+
+
+# ------------------------------------------------------------ forecasts and scores
+
+FORECAST_MONTH = dt.date(2025, 12, 1)
+
+
+def monthly_spend_forecast(spark, root):
+    from estate.plans import forecast
+    return forecast.monthly_spend_forecast(_t(spark, root, "monthly_bill", "apartment", "service"), FORECAST_MONTH)
+
+
+def service_demand_forecast(spark, root):
+    from estate.plans import forecast
+    return forecast.service_demand_forecast(_t(spark, root, "monthly_bill", "service"), FORECAST_MONTH)
+
+
+def bill_anomaly_scores(spark, root):
+    from estate.plans import forecast
+    return forecast.bill_anomaly_scores(_t(spark, root, "monthly_bill", "apartment", "service"))
+
+
+def event_turnout_prediction(spark, root):
+    from estate.plans import forecast
+    return forecast.event_turnout_prediction(_t(spark, root, "community_event", "event_attendee", "person"), AS_OF)

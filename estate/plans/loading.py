@@ -251,21 +251,19 @@ def stored_columns(name: str) -> list[str]:
     return cols
 
 
-def load_dataset(t: Tables, out_root: str, as_of: dt.date, ring: DataFrame, cipher_key_id: str,
-                 token_key_id: str) -> tuple[DataFrame, str]:
-    """Load all tables parents first, writing accepted rows and quarantining the rest.
+def load_into(t: Tables, base: str, as_of: dt.date, ring: DataFrame, cipher_key_id: str,
+              token_key_id: str) -> list[tuple[str, int, int, int, int]]:
+    """Load all tables parents first into folder `base`; return (table, rows_in, accepted, rejected, repeated).
 
     A row is rejected by its own table's rules or when a non-null reference
     matches no accepted parent row, so rejections cascade to children.  Exact
-    copies count once; the rest are `repeated`.  Accepted tables are written
-    typed under `<out_root>/v=<version>/<table>`, rejects to `.../quarantine`,
-    and the version is committed only after everything is written.  Returns the
-    per-table summary and the committed version.
+    copies count once; the rest are `repeated`.  Accepted rows are written typed
+    to `<base>/<table>`, rejected ones with table, key and rule to
+    `<base>/quarantine`.  Children are checked against the parent rows read
+    back from storage, which also cuts the lineage between levels.
     """
     spark = next(iter(t.values())).sparkSession
     ensure_checkpoint_dir(spark)
-    version = snapshots.new_version()
-    base = snapshots.version_path(out_root, version)
     accepted: dict[str, DataFrame] = {}
     summary = []
     for name in load_order([n for n in SPECS if n in t]):
@@ -282,9 +280,25 @@ def load_dataset(t: Tables, out_root: str, as_of: dt.date, ring: DataFrame, ciph
             F.count(F.when(F.col("rule").isNotNull(), 1)).alias("rejected"),
             F.sum(F.col("_copies") - 1).alias("repeated")).first()
         summary.append((name, *[int(counts[c] or 0) for c in ["rows_in", "accepted", "rejected", "repeated"]]))
-    out = spark.createDataFrame(summary, "table_name string, rows_in long, accepted long, rejected long, repeated long")
-    out.coalesce(1).write.parquet(f"{base}/_summary")
-    snapshots.commit(spark, out_root, version, list(accepted) + ["quarantine"])
+    return summary
+
+
+SUMMARY_SCHEMA = "table_name string, rows_in long, accepted long, rejected long, repeated long"
+
+
+def load_dataset(t: Tables, out_root: str, as_of: dt.date, ring: DataFrame, cipher_key_id: str,
+                 token_key_id: str) -> tuple[DataFrame, str]:
+    """Load all tables into a new committed version under `out_root`; return the summary and the version.
+
+    See `load_into`.  The version is committed only after every table is
+    written, so readers never see a partial load.
+    """
+    spark = next(iter(t.values())).sparkSession
+    version = snapshots.new_version()
+    base = snapshots.version_path(out_root, version)
+    summary = load_into(t, base, as_of, ring, cipher_key_id, token_key_id)
+    spark.createDataFrame(summary, SUMMARY_SCHEMA).coalesce(1).write.parquet(f"{base}/_summary")
+    snapshots.commit(spark, out_root, version, [s[0] for s in summary] + ["quarantine"])
     return spark.read.parquet(f"{base}/_summary"), version
 
 
