@@ -165,31 +165,57 @@ def event_features(t: Tables) -> DataFrame:
         F.coalesce("attendees", F.lit(0)).cast("double").alias("attendees"))
 
 
-def event_turnout_prediction(t: Tables, cutoff: dt.date) -> DataFrame:
+TURNOUT_SHRINKAGE = 20.0
+TURNOUT_FACTORS = ("kind", "place", "organizer_id", "hour")
+VALIDATION_DAYS = 365
+
+
+def _median(c: str) -> Column:
+    # a mergeable quantile sketch, so a large group is never gathered in one task
+    return F.percentile_approx(c, 0.5, 10_000).cast("double")
+
+
+def _turnout_model(train: DataFrame, rows: DataFrame, factors, shrinkage: float) -> DataFrame:
+    """`rows` with `predicted_attendees` from a median-plus-shrunken-deviations model fitted on `train`."""
+    center = train.agg(_median("attendees")).scalar()
+    pred = center
+    for col in factors:
+        dev = f"_{col}_dev"
+        level = train.groupBy(col).agg((_median("attendees") - center).alias("_d"), F.count(F.lit(1)).alias("_n"))
+        level = level.select(col, (F.col("_d") * F.col("_n") / (F.col("_n") + F.lit(shrinkage))).alias(dev))
+        rows = rows.join(level, col, "left").withColumn(dev, F.coalesce(F.col(dev), F.lit(0.0)))
+        pred = pred + F.col(dev)
+    return rows.withColumn("predicted_attendees", F.greatest(pred, F.lit(0.0)))
+
+
+def event_turnout_prediction(t: Tables, cutoff: dt.date, shrinkage: float = TURNOUT_SHRINKAGE) -> DataFrame:
     """Predicted attendees per event, learned from events dated before `cutoff`.
 
-    Uses a gradient-boosted tree regressor from Spark ML over the event's kind
-    and building (mean attendance of each in the training events), weekday,
-    month, hour and its organizer's mean attendance in training events.
-    Events on or after `cutoff` are the held-out ones (`holdout` true).
+    An empirical-Bayes additive model: the median attendance of the training
+    events plus, for each chosen factor (kind, building, organizer, start
+    hour), the level's median deviation from it shrunk by n / (n + `shrinkage`),
+    n being the level's number of training events.  Medians keep one
+    exceptional event from pulling every prediction of its kind, place or
+    organizer; shrinkage keeps rare levels near the overall median.
+
+    The factors are chosen by validation: candidate factor sets (none, each
+    single factor, all) are fitted on training events more than a year before
+    `cutoff` and scored by absolute error on the last training year; the best
+    set is refitted on all training events.  All statistics are grouped
+    aggregates.  Events on or after `cutoff` are held out (`holdout` true).
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
-    f = event_features(t).withColumn("holdout", F.col("event_date") >= F.lit(cutoff))
+    f = event_features(t).withColumn("holdout", F.col("event_date") >= F.lit(cutoff)).checkpoint()
     train = f.filter(~F.col("holdout"))
-    base = train.agg(F.avg("attendees")).scalar()
-    for col in ["kind", "place", "organizer_id"]:
-        enc = train.groupBy(col).agg(F.avg("attendees").alias(f"{col}_mean"), F.count(F.lit(1)).alias(f"{col}_n"))
-        f = f.join(enc, col, "left").withColumn(f"{col}_mean", F.coalesce(F.col(f"{col}_mean"), base)).withColumn(
-            f"{col}_n", F.coalesce(F.col(f"{col}_n"), F.lit(0)).cast("double"))
-    feats = ["kind_mean", "kind_n", "place_mean", "organizer_id_mean", "organizer_id_n", "weekday", "month", "hour"]
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=feats, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="attendees", maxIter=40, maxDepth=4, seed=7),
-    ]).fit(f.filter(~F.col("holdout")))
-    scored = model.transform(f)
-    return scored.select("event_id", "event_date", "kind", "place", "organizer_id",
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_attendees"),
-                         F.col("attendees").cast("long").alias("attendees"), "holdout")
+    split = cutoff - dt.timedelta(days=VALIDATION_DAYS)
+    fit, valid = train.filter(F.col("event_date") < F.lit(split)), train.filter(F.col("event_date") >= F.lit(split))
+    candidates = [()] + [(c,) for c in TURNOUT_FACTORS] + [TURNOUT_FACTORS]
+    best, best_err = (), None
+    if not fit.isEmpty() and not valid.isEmpty():
+        for factors in candidates:
+            scored = _turnout_model(fit, valid, factors, shrinkage)
+            err = scored.agg(F.sum(F.abs(F.col("predicted_attendees") - F.col("attendees")))).first()[0]
+            if best_err is None or err < best_err:
+                best, best_err = factors, err
+    out = _turnout_model(train, f, best, shrinkage)
+    return out.select("event_id", "event_date", "kind", "place", "organizer_id", "predicted_attendees",
+                      F.col("attendees").cast("long").alias("attendees"), "holdout")
