@@ -116,6 +116,15 @@ def late_bill_arrivals(spark, root):
     return billing.late_bill_arrivals(_t(spark, root, "monthly_bill"))
 
 
+def bills_after_contract_end(spark, root):
+    return billing.bills_after_contract_end(_t(spark, root, "monthly_bill", "service", "contractor"))
+
+
+def scan_apartments(spark, root):
+    from estate.sources import read_table
+    return read_table(spark, root, "apartment")
+
+
 # ------------------------------------------------------------ community
 
 def event_attendance(spark, root):

@@ -62,9 +62,18 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     return cond
 
 
-def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "rank") -> DataFrame:
-    """`df` with column `name` (int): 1 + rows of the same `by` group with a strictly greater `value`."""
+def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "rank",
+              bounded: bool = False) -> DataFrame:
+    """`df` with column `name` (int): 1 + rows of the same `by` group with a strictly greater `value`.
+
+    `bounded=True` states that `df` has a proven small size (for example one
+    row per entry of a size-checked reference table); the rank is then a plain
+    window function, sorted in one task.
+    """
     by = list(by)
+    if bounded:
+        w = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last())
+        return df.withColumn(name, F.rank().over(w).cast("int"))
     g = greater_counts(df, value, by)
     g = g.select(*[F.col(c).alias(f"_k_{c}") for c in [*by, value]], "_greater")
     cond = None

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from estate.functions.rules import contract_running, month_start
 from estate.model import MONEY
 from estate.operators.ranking import rank_desc
-from estate.plans.common import Tables, bills, contractors, services
+from estate.plans.common import Tables, bills, contractors, services, small_reference
 
 
 def _money(c) -> F.Column:
@@ -83,7 +83,7 @@ def highest_spending(t: Tables) -> DataFrame:
     out = used.join(s, "service_id").select(
         "service_id", "service_name", "contractor_id",
         _money(F.col("times_used") * F.col("cost")).alias("total_amount"), "times_used")
-    return rank_desc(out, "total_amount", name="spend_rank")
+    return rank_desc(out, "total_amount", name="spend_rank", bounded=small_reference(t["service"]))
 
 
 def service_frequency(t: Tables) -> DataFrame:
@@ -91,7 +91,7 @@ def service_frequency(t: Tables) -> DataFrame:
     used = bill_counts(t, ["service_id"]).withColumnRenamed("n", "times_used")
     out = used.join(services(t, ["service_name", "contractor_id"]), "service_id").select(
         "service_id", "service_name", "contractor_id", "times_used")
-    return rank_desc(out, "times_used", name="frequency_rank")
+    return rank_desc(out, "times_used", name="frequency_rank", bounded=small_reference(t["service"]))
 
 
 def unbilled_services(t: Tables) -> DataFrame:
@@ -111,7 +111,7 @@ def contractor_spend_ranking(t: Tables) -> DataFrame:
         _money(F.coalesce(F.sum(F.col("n") * F.col("cost")), F.lit(0))).alias("total_amount"))
     out = agg.join(contractors(t), "contractor_id").select(
         "contractor_id", "contract_end", "services_billed", "bills", "total_amount")
-    return rank_desc(out, "total_amount", name="spend_rank")
+    return rank_desc(out, "total_amount", name="spend_rank", bounded=small_reference(t["contractor"]))
 
 
 def contract_expiry_exposure(t: Tables, as_of: dt.date, horizon_days: int = 90,
@@ -254,3 +254,20 @@ def restate_apartment_totals(t: Tables, new_prices: DataFrame) -> DataFrame:
     new_total = _money(F.coalesce("nw", F.lit(0)))
     return out.select("apartment_no", old_total.alias("old_total"), new_total.alias("new_total"),
                       _money(new_total - old_total).alias("delta"))
+
+
+def bills_after_contract_end(t: Tables) -> DataFrame:
+    """Bills dated after the contract end of their service's contractor: billing outside a running contract.
+
+    Contract checks at intake compare the contract with the intake date, so a
+    bill dated after the contract ended can still be accepted; this report
+    finds them.  Matching is exact; bills without a date, and contractors
+    without an end date, are left out.
+    """
+    ends = (t["service"].select("service_id", "contractor_id")
+            .join(t["contractor"].select("contractor_id", "contract_end").filter(F.col("contract_end").isNotNull()),
+                  "contractor_id"))
+    b = bills(t, ["bill_date", "service_id"]).filter(F.col("bill_date").isNotNull())
+    return (b.join(ends, "service_id").filter(F.col("bill_date") > F.col("contract_end"))
+            .select("bill_id", "bill_date", "service_id", "contractor_id", "contract_end",
+                    F.datediff("bill_date", "contract_end").alias("days_after")))

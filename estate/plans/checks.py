@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from estate.functions import protect
 from estate.functions.rules import contract_running, key_text, phone_ok, time_ok
 from estate.model import SPECS
-from estate.operators.lookup import small
+from estate.operators.lookup import missing_values, only_values, small
 from estate.plans.common import Tables, bills, people
 
 
@@ -79,14 +79,10 @@ def check_primary_key(t: Tables) -> DataFrame:
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-null `column` matches no `parent_column` value exactly.
 
-    The distinct referenced values are checked first (a partial aggregate, so a
-    hot reference costs nothing extra), and only the few orphan values are
-    joined back to the child rows.
+    The distinct referenced values are checked first, and only the orphan
+    values are matched back to the child rows (see `estate.operators.lookup`).
     """
-    values = child.select(column).filter(F.col(column).isNotNull()).distinct()
-    keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    bad = values.join(keys, column, "left_anti")
-    return child.join(small(bad.checkpoint()), column, "left_semi")
+    return only_values(child, column, missing_values(child, column, parent, parent_column))
 
 
 def reference_violations(t: Tables, table: str) -> list[DataFrame]:

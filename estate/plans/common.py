@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from estate.operators.lookup import small
+from estate.operators.lookup import DEFAULT_MAX_ROWS, is_small, small
 
 Tables = dict[str, DataFrame]
 
@@ -43,3 +43,8 @@ def services(t: Tables, cols: Sequence[str] = ("cost",)) -> DataFrame:
 
 def contractors(t: Tables) -> DataFrame:
     return small(t["contractor"].select("contractor_id", "contract_end"))
+
+
+def small_reference(df: DataFrame) -> bool:
+    """True when a reference table is small enough that one row per entry may be sorted in one task."""
+    return is_small(df, DEFAULT_MAX_ROWS)

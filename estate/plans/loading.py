@@ -25,7 +25,7 @@ from estate.functions import protect
 from estate.functions.rules import key_text, phone_ok, time_ok
 from estate.model import SPECS, load_order
 from estate.operators.identity import assign_sequence
-from estate.operators.lookup import small
+from estate.operators.lookup import in_values, missing_values, small
 from estate.plans.checks import contract_reasons
 from estate.plans.common import Tables
 from estate.session import ensure_checkpoint_dir
@@ -45,11 +45,8 @@ def _first(rules: list[tuple[F.Column, str]]) -> F.Column:
 
 def with_orphan_flag(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """`df` with boolean `flag`: True when non-null `column` matches none of `parent_keys` (one column)."""
-    values = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    keys = parent_keys.toDF(column).filter(F.col(column).isNotNull()).distinct()
-    bad = values.join(keys, column, "left_anti").withColumn(flag, F.lit(True)).checkpoint()
-    out = df.join(small(bad), column, "left")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    parent_column = parent_keys.columns[0]
+    return in_values(df, column, missing_values(df, column, parent_keys, parent_column), flag)
 
 
 def _length_rules(spec_cols: dict[str, int]) -> F.Column:
@@ -259,8 +256,10 @@ def load_into(t: Tables, base: str, as_of: dt.date, ring: DataFrame, cipher_key_
     matches no accepted parent row, so rejections cascade to children.  Exact
     copies count once; the rest are `repeated`.  Accepted rows are written typed
     to `<base>/<table>`, rejected ones with table, key and rule to
-    `<base>/quarantine`.  Children are checked against the parent rows read
-    back from storage, which also cuts the lineage between levels.
+    `<base>/quarantine`.  Each table's checked rows are written once to
+    `<base>/_checked/<table>` (without plaintext SSNs) and both outputs and
+    counts are read from there.  Children are checked against the parent rows
+    read back from storage, which also cuts the lineage between levels.
     """
     spark = next(iter(t.values())).sparkSession
     ensure_checkpoint_dir(spark)
@@ -268,7 +267,9 @@ def load_into(t: Tables, base: str, as_of: dt.date, ring: DataFrame, cipher_key_
     summary = []
     for name in load_order([n for n in SPECS if n in t]):
         spec = SPECS[name]
-        checked = _check_table(name, t[name], accepted, as_of, t, ring, cipher_key_id, token_key_id).checkpoint()
+        staged = f"{base}/_checked/{name}"
+        _check_table(name, t[name], accepted, as_of, t, ring, cipher_key_id, token_key_id).write.parquet(staged)
+        checked = spark.read.parquet(staged)
         checked.filter(F.col("rule").isNull()).select(*stored_columns(name)).write.parquet(f"{base}/{name}")
         (checked.filter(F.col("rule").isNotNull())
          .select(F.lit(name).alias("table_name"), key_text(list(spec.key)).alias("row_key"), "rule")
