@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate.functions.rules import contract_running, month_start
 from estate.model import MONEY
 from estate.operators.ranking import rank_desc
+from estate.operators.running import running_sum
 from estate.plans.common import Tables, bills, contractors, services, small_reference
 
 
@@ -160,25 +161,15 @@ def building_monthly_billing(t: Tables) -> DataFrame:
 def running_apartment_spend(t: Tables) -> DataFrame:
     """Each counted bill with the apartment's cumulative spend up to it, in (bill_date, bill_id) order.
 
-    The running sum is a window per apartment.  To keep one busy apartment from
-    landing in a single oversized sort, the window is applied within
-    (apartment, month) slices and the totals of earlier months are added from
-    a small per-month prefix table.
+    The running sum is taken with `running_sum`, which spreads one busy
+    apartment over many range partitions instead of sorting it in one task.
     """
     b = bills(t, ["bill_date", "apartment_no", "service_id"]).filter(F.col("bill_date").isNotNull())
     b = b.join(t["apartment"].select("apartment_no"), "apartment_no", "left_semi")
-    b = b.join(services(t, ["cost"]), "service_id").withColumn("bill_month", month_start("bill_date"))
-    amt = F.coalesce(F.col("cost"), F.lit(0))
-    in_month = Window.partitionBy("apartment_no", "bill_month").orderBy("bill_date", "bill_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_in_month", F.sum(amt).over(in_month))
-    months = b.groupBy("apartment_no", "bill_month").agg(F.sum(amt).alias("_m"))
-    months = months.withColumn("_before", F.coalesce(F.sum("_m").over(
-        Window.partitionBy("apartment_no").orderBy("bill_month").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)))
-    out = b.join(months.select("apartment_no", "bill_month", "_before"), ["apartment_no", "bill_month"])
+    b = b.join(services(t, ["cost"]), "service_id").select("apartment_no", "bill_id", "bill_date", "cost")
+    out = running_sum(b, "cost", ["apartment_no"], ["bill_date", "bill_id"], "_running")
     return out.select("apartment_no", "bill_id", "bill_date", _money("cost").alias("amount"),
-                      _money(F.col("_before") + F.col("_in_month")).alias("running_total"))
+                      _money(F.coalesce(F.col("_running"), F.lit(0))).alias("running_total"))
 
 
 def apartment_spend_rank_in_building(t: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate.functions import protect
@@ -49,6 +49,20 @@ def with_orphan_flag(df: DataFrame, column: str, parent_keys: DataFrame, flag: s
     return in_values(df, column, missing_values(df, column, parent_keys, parent_column), flag)
 
 
+def with_repeated_key_flag(rows: DataFrame, key: list[str], flag: str) -> DataFrame:
+    """`rows` with boolean `flag`: True when every `key` column is set and another row has the same key.
+
+    Keys are counted with a partial aggregate, so a hot key collapses before
+    the shuffle; only the repeated keys are checkpointed and joined back
+    behind a size check, and no key's rows are gathered into one task.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    repeated = (rows.filter(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(*key, F.lit(True).alias(flag)).checkpoint())
+    out = rows.join(small(repeated), key, "left")
+    return out.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+
+
 def _length_rules(spec_cols: dict[str, int]) -> F.Column:
     conds = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in spec_cols.items()]
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
@@ -199,10 +213,7 @@ def _check_table(name: str, raw: DataFrame, accepted: dict[str, DataFrame], as_o
     """Distinct rows of `raw` with `_copies` and `rule` (NULL when accepted)."""
     spec = SPECS[name]
     rows = raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    key = list(spec.key)
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    rows = rows.withColumn("_pk", key_present & (key_rows > 1))
+    rows = with_repeated_key_flag(rows, list(spec.key), "_pk")
     required = [c for c in spec.required]
     if name == "person":
         rows = protect_people(rows, ring, cipher_key_id, token_key_id)

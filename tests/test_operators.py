@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from estate.operators.components import connected_components, star_edges
 from estate.operators.identity import assign_sequence
 from estate.operators.ranking import rank_desc
+from estate.operators.running import running_sum
 from estate.operators.sampling import keep
+from estate.plans.loading import with_repeated_key_flag
 
 
 def brute_rank(rows, by_idx, val_idx):
@@ -49,6 +51,43 @@ def test_rank_of_empty_input_is_empty(spark):
     assert rank_desc(df, "v").count() == 0
 
 
+def brute_running(rows):
+    out = []
+    for r in rows:
+        prior = [x[3] for x in rows if x[1] == r[1] and (x[2], x[0]) <= (r[2], r[0]) and x[3] is not None]
+        out.append((*r, sum(prior) if prior else None))
+    return sorted(out, key=repr)
+
+
+def test_running_sum_matches_brute_force_with_a_hot_group_and_nulls(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(800):
+        grp = "hot" if i < 400 else rnd.choice(["a", "b", "c", None])  # one group holds half the rows
+        val = None if rnd.random() < 0.1 else rnd.randint(-5, 50)
+        rows.append((i, grp, rnd.randint(0, 30), val))
+    rows.append((900, "only_nulls", 1, None))
+    df = spark.createDataFrame(rows, "id long, grp string, day long, val long").repartition(7)
+    got = running_sum(df, "val", ["grp"], ["day", "id"], "run")
+    assert got.columns == ["id", "grp", "day", "val", "run"]
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_running(rows)
+
+
+def test_running_sum_of_empty_input_is_empty(spark):
+    df = spark.createDataFrame([], "id long, grp string, val long")
+    assert running_sum(df, "val", ["grp"], ["id"], "run").count() == 0
+
+
+def test_repeated_key_flag_marks_shared_keys_only_when_set(spark):
+    rows = [(1, "x", "a"), (1, "x", "b"), (1, "y", "c"), (None, "x", "d"), (None, "x", "e"), (2, None, "f"),
+            (2, None, "g")] + [(7, "hot", str(i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "p long, e string, payload string")
+    got = {r.payload: r.dup for r in with_repeated_key_flag(df, ["p", "e"], "dup").collect()}
+    want = {"a": True, "b": True, "c": False, "d": False, "e": False, "f": False, "g": False}
+    want.update({str(i): True for i in range(50)})
+    assert got == want
+
+
 def test_assign_sequence_is_dense_under_any_partitioning(spark):
     rows = [(i * 7 % 1001, f"2024-01-{1 + i % 28:02d}") for i in range(1001)]
     base = spark.createDataFrame(rows, "id long, day string")
