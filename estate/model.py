@@ -125,14 +125,21 @@ SPECS: dict[str, TableSpec] = {
 TABLES: tuple[str, ...] = tuple(SPECS)
 
 
-def load_order(names=TABLES) -> list[str]:
-    """Tables ordered so that every parent comes before its children."""
-    order: list[str] = []
+def load_levels(names=TABLES) -> list[list[str]]:
+    """Tables in dependency levels: every parent sits in an earlier level, so one level's tables are independent."""
+    levels: list[list[str]] = []
+    done: set[str] = set()
     pending = list(names)
     while pending:
-        ready = [n for n in pending if SPECS[n].parents <= set(order) | (SPECS[n].parents - set(names))]
+        ready = [n for n in pending if SPECS[n].parents <= done | (SPECS[n].parents - set(names))]
         if not ready:
             raise ValueError(f"cyclic references among {pending}")
-        order.extend(ready)
+        levels.append(ready)
+        done.update(ready)
         pending = [n for n in pending if n not in ready]
-    return order
+    return levels
+
+
+def load_order(names=TABLES) -> list[str]:
+    """Tables ordered so that every parent comes before its children."""
+    return [n for level in load_levels(names) for n in level]

@@ -16,6 +16,7 @@ therefore never concentrates a shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from estate.functions import protect
 from estate.functions.rules import key_text, phone_ok, time_ok
-from estate.model import SPECS, load_order
+from estate.model import SPECS, load_levels
 from estate.operators.identity import assign_sequence
 from estate.operators.lookup import in_values, missing_values, small
 from estate.plans.checks import contract_reasons
@@ -259,6 +260,25 @@ def stored_columns(name: str) -> list[str]:
     return cols
 
 
+def _load_table(name: str, t: Tables, accepted: dict[str, DataFrame], base: str, as_of: dt.date, ring: DataFrame,
+                cipher_key_id: str, token_key_id: str) -> tuple[DataFrame, tuple[str, int, int, int, int]]:
+    spark = t[name].sparkSession
+    staged = f"{base}/_checked/{name}"
+    _check_table(name, t[name], accepted, as_of, t, ring, cipher_key_id, token_key_id).write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    checked.filter(F.col("rule").isNull()).select(*stored_columns(name)).write.parquet(f"{base}/{name}")
+    (checked.filter(F.col("rule").isNotNull())
+     .select(key_text(list(SPECS[name].key)).alias("row_key"), "rule")
+     .write.parquet(f"{base}/quarantine/table_name={name}"))
+    counts = checked.agg(
+        F.sum("_copies").alias("rows_in"),
+        F.count(F.when(F.col("rule").isNull(), 1)).alias("accepted"),
+        F.count(F.when(F.col("rule").isNotNull(), 1)).alias("rejected"),
+        F.sum(F.col("_copies") - 1).alias("repeated")).first()
+    row = (name, *[int(counts[c] or 0) for c in ["rows_in", "accepted", "rejected", "repeated"]])
+    return spark.read.parquet(f"{base}/{name}"), row
+
+
 def load_into(t: Tables, base: str, as_of: dt.date, ring: DataFrame, cipher_key_id: str,
               token_key_id: str) -> list[tuple[str, int, int, int, int]]:
     """Load all tables parents first into folder `base`; return (table, rows_in, accepted, rejected, repeated).
@@ -266,32 +286,28 @@ def load_into(t: Tables, base: str, as_of: dt.date, ring: DataFrame, cipher_key_
     A row is rejected by its own table's rules or when a non-null reference
     matches no accepted parent row, so rejections cascade to children.  Exact
     copies count once; the rest are `repeated`.  Accepted rows are written typed
-    to `<base>/<table>`, rejected ones with table, key and rule to
-    `<base>/quarantine`.  Each table's checked rows are written once to
+    to `<base>/<table>`, rejected ones with key and rule to
+    `<base>/quarantine/table_name=<table>` (read `<base>/quarantine` for all
+    of them).  Each table's checked rows are written once to
     `<base>/_checked/<table>` (without plaintext SSNs) and both outputs and
     counts are read from there.  Children are checked against the parent rows
     read back from storage, which also cuts the lineage between levels.
+
+    Tables of one dependency level do not read each other, so their jobs are
+    submitted together from a thread pool and run side by side on the
+    cluster instead of leaving it idle behind one small table at a time.
     """
     spark = next(iter(t.values())).sparkSession
     ensure_checkpoint_dir(spark)
     accepted: dict[str, DataFrame] = {}
     summary = []
-    for name in load_order([n for n in SPECS if n in t]):
-        spec = SPECS[name]
-        staged = f"{base}/_checked/{name}"
-        _check_table(name, t[name], accepted, as_of, t, ring, cipher_key_id, token_key_id).write.parquet(staged)
-        checked = spark.read.parquet(staged)
-        checked.filter(F.col("rule").isNull()).select(*stored_columns(name)).write.parquet(f"{base}/{name}")
-        (checked.filter(F.col("rule").isNotNull())
-         .select(F.lit(name).alias("table_name"), key_text(list(spec.key)).alias("row_key"), "rule")
-         .write.mode("append").parquet(f"{base}/quarantine"))
-        accepted[name] = spark.read.parquet(f"{base}/{name}")
-        counts = checked.agg(
-            F.sum("_copies").alias("rows_in"),
-            F.count(F.when(F.col("rule").isNull(), 1)).alias("accepted"),
-            F.count(F.when(F.col("rule").isNotNull(), 1)).alias("rejected"),
-            F.sum(F.col("_copies") - 1).alias("repeated")).first()
-        summary.append((name, *[int(counts[c] or 0) for c in ["rows_in", "accepted", "rejected", "repeated"]]))
+    for level in load_levels([n for n in SPECS if n in t]):
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            done = list(pool.map(
+                lambda n: _load_table(n, t, accepted, base, as_of, ring, cipher_key_id, token_key_id), level))
+        for name, (stored, row) in zip(level, done):
+            accepted[name] = stored
+            summary.append(row)
     return summary
 
 

@@ -14,6 +14,7 @@ month's folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,14 @@ def nightly_refresh(t: Tables, out_root: str, as_of: dt.date, ring: DataFrame, c
     accepted = {n: spark.read.parquet(f"{base}/{n}") for n in SPECS}
     counts = [(name, acc) for name, _, acc, _, _ in summary]
     counts.append(("quarantine", sum(rej for _, _, _, rej, _ in summary)))
-    for name, build in REPORTS.items():
-        build(accepted).write.parquet(f"{base}/{name}")
-        counts.append((name, spark.read.parquet(f"{base}/{name}").count()))
+
+    def write_report(name: str) -> tuple[str, int]:
+        REPORTS[name](accepted).write.parquet(f"{base}/{name}")
+        return name, spark.read.parquet(f"{base}/{name}").count()
+
+    # the reports only read the accepted tables, so their jobs run side by side
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        counts.extend(pool.map(write_report, REPORTS))
     result = spark.createDataFrame(counts, "output_name string, row_count long")
     result.coalesce(1).write.parquet(f"{base}/_outputs")
     snapshots.commit(spark, out_root, version, [c[0] for c in counts])
