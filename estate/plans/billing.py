@@ -21,7 +21,7 @@ from estate.functions.rules import contract_running, month_start
 from estate.model import MONEY
 from estate.operators.ranking import rank_desc
 from estate.operators.running import running_sum
-from estate.plans.common import Tables, bills, contractors, services, small_reference
+from estate.plans.common import Tables, bills, bounded_by, contractors, services, small_reference
 
 
 def _money(c) -> F.Column:
@@ -33,16 +33,22 @@ def bill_counts(t: Tables, by: list[str]) -> DataFrame:
     return bills(t, by).groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
 
 
-def spend_by_apartment(t: Tables, prices: DataFrame | None = None) -> DataFrame:
-    """apartment_no, service_total for apartments with bills of known services (at `prices`, default current)."""
+def spend_by_apartment(t: Tables, prices: DataFrame | None = None, b: DataFrame | None = None) -> DataFrame:
+    """apartment_no, service_total for apartments with bills of known services (at `prices`, default current).
+
+    `b` is an already distinct bill frame with apartment_no and service_id;
+    passing the one a report already uses lets Spark reuse its shuffle.
+    """
     prices = prices if prices is not None else services(t, ["cost"])
-    per = bill_counts(t, ["apartment_no", "service_id"]).join(prices, "service_id")
+    per = (bill_counts(t, ["apartment_no", "service_id"]) if b is None
+           else b.groupBy("apartment_no", "service_id").agg(F.count(F.lit(1)).alias("n")))
+    per = per.join(prices, "service_id")
     return per.groupBy("apartment_no").agg(F.sum(F.col("n") * F.col("cost")).alias("service_total"))
 
 
-def apartment_service_total(t: Tables) -> DataFrame:
+def apartment_service_total(t: Tables, b: DataFrame | None = None) -> DataFrame:
     """Every apartment with its lifetime spend: current prices of all its bills, 0 without any."""
-    spend = spend_by_apartment(t)
+    spend = spend_by_apartment(t, b=b)
     a = t["apartment"].select("apartment_no", "building_id", "tenant_count")
     return a.join(spend, "apartment_no", "left").select(
         "apartment_no", "building_id", "tenant_count",
@@ -69,7 +75,10 @@ def monthly_bill_details(t: Tables) -> DataFrame:
     lifetime spend (the whole history, equal on all bills of an apartment)."""
     b = bills(t, ["bill_date", "apartment_no", "service_id"])
     s = services(t, ["service_name", "cost", "contractor_id"])
-    totals = apartment_service_total(t).select("apartment_no", F.col("service_total").alias("apartment_total"))
+    totals = apartment_service_total(t, b).select("apartment_no", F.col("service_total").alias("apartment_total"))
+    # one row per apartment row: broadcast when the apartment table is small, so bills are
+    # never shuffled by a possibly busy apartment
+    totals = bounded_by(totals, t["apartment"])
     return (b.join(s, "service_id").join(contractors(t), "contractor_id").join(totals, "apartment_no")
             .select("bill_id", "bill_date", _money("cost").alias("cost"), "apartment_no", "apartment_total",
                     "service_id", "service_name", "contractor_id", "contract_end"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from estate.operators.lookup import DEFAULT_MAX_ROWS, is_small, small
 
@@ -48,3 +49,8 @@ def contractors(t: Tables) -> DataFrame:
 def small_reference(df: DataFrame) -> bool:
     """True when a reference table is small enough that one row per entry may be sorted in one task."""
     return is_small(df, DEFAULT_MAX_ROWS)
+
+
+def bounded_by(df: DataFrame, table: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast when `table`, which bounds its row count, holds at most `max_rows` rows."""
+    return F.broadcast(df) if is_small(table, max_rows) else df

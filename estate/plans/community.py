@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estate.functions.rules import month_start, seconds_of_day
 from estate.operators.components import connected_components, star_edges
 from estate.operators.ranking import rank_desc
-from estate.plans.common import Tables, attendances, people, visits
+from estate.plans.common import Tables, attendances, bounded_by, people, visits
 
 
 def event_attendance(t: Tables) -> DataFrame:
@@ -24,7 +24,9 @@ def event_attendance(t: Tables) -> DataFrame:
     residents = persons.join(t["apartment"].select("apartment_no"), "apartment_no", "left_semi")
     organizers = persons.select(F.col("person_id").alias("organizer_id"), F.col("person_name").alias("organizer_name"))
     events = t["community_event"].select("event_id", "event_name", "event_date", "location", "organizer_id")
-    events = events.join(organizers, "organizer_id")
+    # at most one row per event row: broadcast behind the event table's size check, so a
+    # popular event never makes one task of the attendance shuffle
+    events = bounded_by(events.join(organizers, "organizer_id"), t["community_event"])
     return (attendances(t).join(residents, "person_id").join(events, "event_id")
             .select("person_id", F.col("person_name").alias("attendee_name"), "apartment_no", "event_name",
                     "event_date", "location", "organizer_name"))
