@@ -2,11 +2,14 @@
 
 They are written for DuckDB over the raw tables registered as views under
 their own names, and serve as executable specifications: the tests run each
-one and compare it with the Spark job's result.
+one and compare it with the Spark job's result.  A statement may use another
+one as a subquery by writing `{{name}}`; it is replaced by that statement's
+text without its comment lines.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,5 +18,12 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
+def _text(name: str) -> str:
     return resources.files("estate.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def statement(name: str) -> str:
+    def body(m: re.Match) -> str:
+        lines = statement(m.group(1)).splitlines()
+        return "\n".join(line for line in lines if not line.lstrip().startswith("--")).strip().rstrip(";")
+    return re.sub(r"\{\{([a-z_0-9]+)\}\}", body, _text(name))
