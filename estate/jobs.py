@@ -120,6 +120,10 @@ def bills_after_contract_end(spark, root):
     return billing.bills_after_contract_end(_t(spark, root, "monthly_bill", "service", "contractor"))
 
 
+def billing_gaps(spark, root):
+    return billing.billing_gaps(_t(spark, root, "monthly_bill", "apartment", "service"))
+
+
 def scan_apartments(spark, root):
     from estate.sources import read_table
     return read_table(spark, root, "apartment")

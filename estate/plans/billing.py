@@ -271,3 +271,28 @@ def bills_after_contract_end(t: Tables) -> DataFrame:
     return (b.join(ends, "service_id").filter(F.col("bill_date") > F.col("contract_end"))
             .select("bill_id", "bill_date", "service_id", "contractor_id", "contract_end",
                     F.datediff("bill_date", "contract_end").alias("days_after")))
+
+
+def billing_gaps(t: Tables, min_months: int = 3) -> DataFrame:
+    """Months in which an apartment's regularly billed service has no bill: missed or delayed billing.
+
+    A pair (apartment, service) billed in at least `min_months` distinct
+    calendar months is expected to be billed every month from its first to
+    its last billed month; each month in between without a bill is reported
+    with the number of months the pair was billed.  Only counted bills (dated,
+    of an apartment and a service that exist) take part.  The month grid is
+    built per pair from its own span, so its size follows the billing history
+    and never pairs apartments with one another.
+    """
+    b = bills(t, ["bill_date", "apartment_no", "service_id"]).filter(F.col("bill_date").isNotNull())
+    b = (b.join(t["apartment"].select("apartment_no"), "apartment_no", "left_semi")
+         .join(t["service"].select("service_id"), "service_id", "left_semi"))
+    months = b.select("apartment_no", "service_id", month_start("bill_date").alias("missing_month")).distinct()
+    span = (months.groupBy("apartment_no", "service_id")
+            .agg(F.min("missing_month").alias("_first"), F.max("missing_month").alias("_last"),
+                 F.count(F.lit(1)).alias("months_billed"))
+            .filter(F.col("months_billed") >= min_months))
+    grid = span.select("apartment_no", "service_id", "months_billed", F.explode(
+        F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("missing_month"))
+    return (grid.join(months, ["apartment_no", "service_id", "missing_month"], "left_anti")
+            .select("apartment_no", "service_id", "missing_month", "months_billed"))
