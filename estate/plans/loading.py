@@ -64,6 +64,16 @@ def with_repeated_key_flag(rows: DataFrame, key: list[str], flag: str) -> DataFr
     return out.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
+def contract_flags(t: Tables, as_of: dt.date) -> DataFrame:
+    """One row per known service_id: `_contract`, a reason its contract is not running (NULL if running).
+
+    A service_id held by several rows fails when any of them fails, so a bill
+    joined to this table keeps exactly one row.
+    """
+    per = contract_reasons(t, as_of).groupBy("service_id").agg(F.min("reason").alias("_contract"))
+    return small(per.withColumn("_svc_known", F.lit(True)))
+
+
 def _length_rules(spec_cols: dict[str, int]) -> F.Column:
     conds = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in spec_cols.items()]
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
@@ -82,8 +92,7 @@ def validate_bills(batch: DataFrame, t: Tables, as_of: dt.date, stored: DataFram
     b = batch.select("bill_id", "bill_date", "apartment_no", "service_id", "submitted_at").distinct()
     b = with_orphan_flag(b, "apartment_no", t["apartment"].select("apartment_no"), "_bad_apt")
     b = with_orphan_flag(b, "service_id", t["service"].select("service_id"), "_bad_svc")
-    reasons = small(contract_reasons(t, as_of).select("service_id", F.col("reason").alias("_contract")))
-    b = b.join(reasons, "service_id", "left")
+    b = b.join(contract_flags(t, as_of).drop("_svc_known"), "service_id", "left")
     if stored is not None:
         known = stored.select("bill_id").distinct().withColumn("_stored", F.lit(True))
         b = b.join(known, "bill_id", "left")
@@ -237,9 +246,7 @@ def _check_table(name: str, raw: DataFrame, accepted: dict[str, DataFrame], as_o
     if name == "person":
         rules.append((~phone_ok("phone"), "phone"))
     if name == "monthly_bill":
-        reasons = small(contract_reasons(t_raw, as_of).select("service_id", F.col("reason").alias("_contract"),
-                                                             F.lit(True).alias("_svc_known")))
-        rows = rows.join(reasons, "service_id", "left")
+        rows = rows.join(contract_flags(t_raw, as_of), "service_id", "left")
         bad_contract = F.col("service_id").isNotNull() & (F.col("_svc_known").isNull()
                                                           | F.col("_contract").isNotNull())
         rules.append((bad_contract, "contract"))

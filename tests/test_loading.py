@@ -190,3 +190,24 @@ def test_export_statements_replaces_only_rewritten_months(spark):
     changed = back.filter(F.col("bill_month") == F.lit(month))
     assert {r.amount for r in changed.collect()} != {r.amount for r in want.filter(
         F.col("bill_month") == F.lit(month)).collect()}
+
+
+def test_a_service_held_by_differing_rows_gives_each_bill_one_row(spark):
+    # service s1 has two differing rows: one with a running contract, one with an expired one
+    t = {
+        "apartment": spark.createDataFrame([("A1", 1, 2)], SPECS["apartment"].schema),
+        "contractor": spark.createDataFrame([("c_run", dt.date(2030, 1, 1)), ("c_old", dt.date(2020, 1, 1))],
+                                            SPECS["contractor"].schema),
+        "service": spark.createDataFrame(
+            [("s1", "cleaning", 10, "c_run"), ("s1", "cleaning", 10, "c_old"), ("s2", "repair", 5, "c_run")],
+            "service_id string, service_name string, cost int, contractor_id string").select(
+            "service_id", "service_name", F.col("cost").cast("decimal(19,4)"), "contractor_id"),
+    }
+    batch = spark.createDataFrame(
+        [(1, dt.date(2024, 5, 1), "A1", "s1", dt.datetime(2024, 5, 2)),
+         (1, dt.date(2024, 5, 1), "A1", "s1", dt.datetime(2024, 5, 2)),
+         (2, dt.date(2024, 5, 1), "A1", "s2", dt.datetime(2024, 5, 2))], SPECS["monthly_bill"].schema)
+    rows = loading.validate_bills(batch, t, jobs.AS_OF).collect()
+    assert sorted(((r.bill_id, r.rule) for r in rows), key=repr) == [(1, "contract"), (2, None)]
+    flags = loading.contract_flags(t, jobs.AS_OF)
+    assert sorted((r.service_id, r._contract) for r in flags.collect()) == [("s1", "expired"), ("s2", None)]
