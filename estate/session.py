@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # scan splits and post-shuffle partitions of about 256 MB keep tasks few but within executor memory
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     # streaming state (re-sent bill ids, open hours) lives in RocksDB off the JVM heap and is
     # checkpointed as changelogs, so large state neither exhausts executor memory nor rewrites snapshots
