@@ -12,6 +12,7 @@ columns joined by '|' for a composite key.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -96,8 +97,15 @@ def reference_violations(t: Tables, table: str) -> list[DataFrame]:
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key exactly, over all declared references."""
-    return _union([v for n in SPECS for v in reference_violations(t, n)]).distinct()
+    """Child rows whose non-null reference matches no parent key exactly, over all declared references.
+
+    Each reference first looks up its orphan values with a small job of its
+    own; the tables' lookups are independent, so they run side by side.
+    """
+    names = [n for n in SPECS if SPECS[n].references]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        parts = list(pool.map(lambda n: reference_violations(t, n), names))
+    return _union([v for vs in parts for v in vs]).distinct()
 
 
 def check_phone(t: Tables) -> DataFrame:
