@@ -12,7 +12,6 @@ columns joined by '|' for a composite key.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from estate.functions.rules import contract_running, key_text, phone_ok, time_ok
 from estate.model import SPECS
 from estate.operators.lookup import missing_values, only_values, small
 from estate.plans.common import Tables, bills, people
+from estate.session import side_by_side
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -102,9 +102,8 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     Each reference first looks up its orphan values with a small job of its
     own; the tables' lookups are independent, so they run side by side.
     """
-    names = [n for n in SPECS if SPECS[n].references]
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        parts = list(pool.map(lambda n: reference_violations(t, n), names))
+    spark = next(iter(t.values())).sparkSession
+    parts = side_by_side(spark, lambda n: reference_violations(t, n), [n for n in SPECS if SPECS[n].references])
     return _union([v for vs in parts for v in vs]).distinct()
 
 

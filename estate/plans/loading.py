@@ -16,7 +16,6 @@ therefore never concentrates a shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from estate.operators.identity import assign_sequence
 from estate.operators.lookup import in_values, missing_values, small
 from estate.plans.checks import contract_reasons
 from estate.plans.common import Tables
-from estate.session import ensure_checkpoint_dir
+from estate.session import ensure_checkpoint_dir, side_by_side
 from estate.sources import snapshots
 
 
@@ -309,9 +308,8 @@ def load_into(t: Tables, base: str, as_of: dt.date, ring: DataFrame, cipher_key_
     accepted: dict[str, DataFrame] = {}
     summary = []
     for level in load_levels([n for n in SPECS if n in t]):
-        with ThreadPoolExecutor(max_workers=len(level)) as pool:
-            done = list(pool.map(
-                lambda n: _load_table(n, t, accepted, base, as_of, ring, cipher_key_id, token_key_id), level))
+        done = side_by_side(
+            spark, lambda n: _load_table(n, t, accepted, base, as_of, ring, cipher_key_id, token_key_id), level)
         for name, (stored, row) in zip(level, done):
             accepted[name] = stored
             summary.append(row)

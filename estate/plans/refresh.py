@@ -14,7 +14,6 @@ month's folder.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from estate.model import SPECS
 from estate.plans import billing, community, loading
 from estate.plans.common import Tables
 from estate.sources import snapshots
-from estate.session import ensure_checkpoint_dir
+from estate.session import ensure_checkpoint_dir, side_by_side
 
 REPORTS = {
     "monthly_bill_details": billing.monthly_bill_details,
@@ -51,8 +50,7 @@ def nightly_refresh(t: Tables, out_root: str, as_of: dt.date, ring: DataFrame, c
         return name, spark.read.parquet(f"{base}/{name}").count()
 
     # the reports only read the accepted tables, so their jobs run side by side
-    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
-        counts.extend(pool.map(write_report, REPORTS))
+    counts.extend(side_by_side(spark, write_report, REPORTS))
     result = spark.createDataFrame(counts, "output_name string, row_count long")
     result.coalesce(1).write.parquet(f"{base}/_outputs")
     snapshots.commit(spark, out_root, version, [c[0] for c in counts])

@@ -8,7 +8,10 @@ it is read from the session and never replaced by a machine-local path.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings a cluster deployment should carry; AQE re-plans joins and splits skewed partitions at runtime.
@@ -63,3 +66,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job `name`, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/estate-work/{name}/{uuid.uuid4().hex}"
+
+
+def side_by_side(spark: SparkSession, fn: Callable, items: Iterable) -> list:
+    """`[fn(x) for x in items]`, with the calls' Spark jobs submitted concurrently from a thread pool.
+
+    Each call runs with the caller's Spark local properties (job group,
+    scheduler pool, description) and job tags, so cancelling the caller's
+    group or tag also cancels these jobs.
+    """
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(fn), items))

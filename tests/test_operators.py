@@ -11,6 +11,7 @@ from estate.operators.ranking import rank_desc
 from estate.operators.running import running_sum
 from estate.operators.sampling import keep
 from estate.plans.loading import with_repeated_key_flag
+from estate.session import side_by_side
 
 
 def brute_rank(rows, by_idx, val_idx):
@@ -152,3 +153,15 @@ def test_hash_sample_is_reproducible_and_near_its_fraction(spark):
     assert abs(len(ids_a) - 2000) < 300
     other = {r.bill_id for r in df.filter(keep(["bill_id"], 0.01, 8)).collect()}
     assert ids_a != other
+
+
+def test_side_by_side_keeps_order_and_the_callers_job_group(spark):
+    sc = spark.sparkContext
+    sc.setJobGroup("estate-test-group", "side by side")
+    try:
+        got = side_by_side(spark, lambda i: (i, sc.getLocalProperty("spark.jobGroup.id"),
+                                      spark.range(i).count()), [3, 1, 2])
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert got == [(3, "estate-test-group", 3), (1, "estate-test-group", 1), (2, "estate-test-group", 2)]
+    assert side_by_side(spark, lambda i: i, []) == []
