@@ -73,3 +73,12 @@ def test_sql_functions_equal_column_jobs(spark):
     phones = spark.sql("SELECT is_valid_phone('212-555-0100'), is_valid_phone('012-555-0100'), "
                        "is_valid_phone('212-555-0100\\n'), is_valid_phone(NULL)").first()
     assert tuple(phones) == (1, 0, 0, 0)
+
+
+def test_statement_includes_expand_and_retarget_tables_only():
+    from estate.plans import reference_sql
+    text = reference_sql.statement("nightly_refresh")
+    assert "{{" not in text
+    assert "FROM a_monthly_bill" in text and "JOIN a_service s ON s.service_id" in text
+    assert "a_apartment_no" not in text and "a_a_" not in text
+    assert "{{" not in reference_sql.statement("data_quality_audit")
