@@ -34,3 +34,21 @@ def test_billing_gaps_reports_missing_months_of_regular_billing_only(spark):
     }
     got = sorted(tuple(r) for r in billing.billing_gaps(t).collect())
     assert got == [("A1", "s1", d(2024, 3, 1), 3), ("A1", "s1", d(2024, 4, 1), 3), ("A2", "s1", d(2024, 1, 1), 3)]
+
+
+def test_bills_after_contract_end_are_strictly_after_a_known_end(spark):
+    d = dt.date
+    bills = [_bill(1, d(2024, 6, 30), "A1", "s1"),   # on the end date: within the contract
+             _bill(2, d(2024, 7, 2), "A1", "s1"),    # two days after
+             _bill(2, d(2024, 7, 2), "A1", "s1"),    # a re-sent copy
+             _bill(3, None, "A1", "s1"),             # undated
+             _bill(4, d(2030, 1, 1), "A1", "s2"),    # contractor without an end date
+             _bill(5, d(2030, 1, 1), "A1", "sX")]    # unknown service
+    t = {
+        "monthly_bill": spark.createDataFrame(bills, SPECS["monthly_bill"].schema),
+        "service": spark.createDataFrame([("s1", "cleaning", None, "c1"), ("s2", "repair", None, "c2")],
+                                         SPECS["service"].schema),
+        "contractor": spark.createDataFrame([("c1", d(2024, 6, 30)), ("c2", None)], SPECS["contractor"].schema),
+    }
+    got = [tuple(r) for r in billing.bills_after_contract_end(t).collect()]
+    assert got == [(2, d(2024, 7, 2), "s1", "c1", d(2024, 6, 30), 2)]
