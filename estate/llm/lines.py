@@ -214,15 +214,17 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     entries = entries.select(F.col("entry.keys").alias("key"), F.struct(
         *_LINE, "size", "map_a", "map_b", F.col("entry.places").alias("place")).alias("x"))
     group = Window.partitionBy("key")
-    met = kept(entries.withColumns({"y": F.min("x").over(group), "lines": F.count("*").over(group)})
-               .filter("lines > 1").drop("lines"))
     name = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in _LINE]).alias(side)
-    later = name("y") < name("x")
-    matched = kept(_verified(docs, met.filter(later & _may_match("x", "y")).select(name("x"), name("y"))))
+    likely = (name("y") < name("x")) & _may_match("x", "y")
+    # a key of two lines is settled by its earliest line; only larger groups are needed again
+    met = kept(entries.withColumns({"y": F.min("x").over(group), "lines": F.count("*").over(group)})
+               .withColumn("likely", likely).filter("likely or lines > 2")
+               .select("key", "x", "lines", F.when(F.col("likely"), name("y")).alias("y")))
+    matched = kept(_verified(docs, met.filter("y is not null").select(name("x"), "y")))
 
-    rest = met.select("key", "x").join(matched, (F.col("x.doc_id") == matched["doc_id"]) & (F.col("x.line") == matched["line"]), "left_anti")
-    others = met.select("key", F.col("x").alias("y"))
-    pairs = rest.join(others, "key").filter(later & _may_match("x", "y")).select(name("x"), name("y"))
+    met = met.filter("lines > 2").select("key", "x")
+    rest = met.join(matched, (F.col("x.doc_id") == matched["doc_id"]) & (F.col("x.line") == matched["line"]), "left_anti")
+    pairs = rest.join(met.withColumnRenamed("x", "y"), "key").filter(likely).select(name("x"), name("y"))
     matched = matched.union(_verified(docs, pairs))
     return sets.select(*_LINE).join(matched.distinct(), _LINE, "left_anti")
 
