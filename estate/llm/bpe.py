@@ -49,7 +49,7 @@ def read_ranks(path: str) -> list[bytes]:
 class _Encoder:
     """The tokenizer of one Python worker, with the ids of the stretches it has met lately."""
 
-    KNOWN = 700_000  # stretches kept; beyond it the memory is emptied and fills anew
+    KNOWN = 400_000  # stretches kept; beyond it the memory is emptied and fills anew
     JOINED = 1_000  # stretches tokenized as one text, told apart again by the offsets
 
     def __init__(self, tokens: tuple[bytes, ...]):

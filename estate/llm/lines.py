@@ -26,11 +26,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate.llm import words
 from estate.llm.common import kept, slices
+from estate.operators.lookup import small
 
 LEAST_WORDS = 5  # shorter lines, such as headings and brackets, are never removed
 SIMILARITY = 0.8
@@ -154,21 +155,70 @@ def _keyed(docs: DataFrame, counts: Broadcast, frequent: int) -> DataFrame:
              "keys array<long>, places array<int>")
 
 
-def _may_match(x: str, y: str) -> Column:
-    """Bounds that every matching pair with a common key satisfies."""
-    c = lambda side, name: F.col(f"{side}.{name}")
-    both = c(x, "size") + c(y, "size")
+def _likely(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether rows i and j, which share a key, pass the bounds that every matching pair satisfies."""
+    size, place = x["size"], x["place"]
+    both = size[i] + size[j]
     overlap = both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
-    left = F.least(c(x, "place"), c(y, "place")) + 1
-    right = F.least(c(x, "size") - c(x, "place"), c(y, "size") - c(y, "place")) - 1
-    unlike = sum(F.bit_count(c(x, m).bitwiseXOR(c(y, m))) for m in ("map_a", "map_b"))
-    return ((F.least(c(x, "size"), c(y, "size")) >= SIMILARITY * F.greatest(c(x, "size"), c(y, "size")) - 1e-9)
-            & (left + right >= overlap) & (unlike <= both - 2 * overlap))
+    good = np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j]) - 1e-9
+    good &= (np.minimum(place[i], place[j]) + 1 + np.minimum(size[i] - place[i], size[j] - place[j]) - 1) >= overlap
+    unlike = sum(np.bitwise_count((x[m][i] ^ x[m][j]).view(np.uint64)).astype(np.int64) for m in ("map_a", "map_b"))
+    return good & (unlike <= both - 2 * overlap)
+
+
+def _pairs(entries: DataFrame, every: bool) -> DataFrame:
+    """(x, y) lines that share a key and may match, y the earlier one.
+
+    Unless `every` pair is wanted, a line that may match the earliest line of a
+    key is paired with no other line of that key.
+    """
+    names = [*_LINE, "size", "place", "map_a", "map_b"]
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = entries.select("key", *names).repartition(partitions, "key").sortWithinPartitions("key", *_LINE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def joined(rows: pa.Table) -> pa.RecordBatch:
+            x = {n: rows.column(n).to_numpy() for n in ["key", *names]}
+            begin = np.flatnonzero(np.diff(x["key"], prepend=x["key"][:1] - 1))
+            lengths = np.diff(np.append(begin, len(x["key"])))
+            first = np.repeat(begin, lengths)
+            i = np.flatnonzero(np.arange(len(first)) > first)
+            star = _likely(x, i, first[i])
+            left, right = [i[star]], [first[i[star]]]
+            i = i if every else i[~star]
+            back = 1
+            while len(i := i[i - back > first[i]]):  # the row so many places before, as long as the key has one
+                good = _likely(x, i, i - back)
+                left.append(i[good])
+                right.append(i[good] - back)
+                back += 1
+            left, right = np.concatenate(left), np.concatenate(right)
+            sides = [pa.StructArray.from_arrays([rows.column(n).combine_chunks().take(pa.array(at)) for n in _LINE], _LINE)
+                     for at in (left, right)]
+            return pa.record_batch(sides, names=["x", "y"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+            if held and (cut or held[-1].column("key")[-1].as_py() != keys[0]):
+                yield joined(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            elif cut:
+                yield joined(pa.Table.from_batches([batch.slice(0, cut)]))
+            held.append(batch.slice(cut))
+        if held:
+            yield joined(pa.Table.from_batches(held))
+
+    kind = f"struct<doc_id: {dict(entries.dtypes)['doc_id']}, line: int>"
+    return grouped.mapInArrow(run, f"x {kind}, y {kind}")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """(doc_id, line) of the lines in `pairs` (x, y) whose words match those of y."""
-    pairs = kept(pairs.distinct())
     # a bitmap of fixed size tells most lines that are in no pair, so their words are not read out
     at = pairs.select(F.explode(F.array("x", "y")).alias("z")).select(
         F.pmod(F.xxhash64("z.doc_id", "z.line"), F.lit(NEEDED_BITS)).alias("at"))
@@ -192,7 +242,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 names=["doc_id", "line", "words"])
 
     sets = lines.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, line int, words array<long>")
-    sets = sets.select(F.struct(*_LINE).alias("z"), "words")
+    sets = kept(sets.select(F.struct(*_LINE).alias("z"), "words"))
     both = (pairs.join(sets.withColumnsRenamed({"z": "y", "words": "others"}), "y")
             .join(sets.withColumnRenamed("z", "x"), "x"))
     shared_words = F.size(F.array_intersect("words", "others"))
@@ -210,22 +260,17 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     order = F.struct(*_LINE, "size", "map_a", "map_b", "keys", "places")
     sets = kept(_keyed(docs, counts, frequent).groupBy("set_a", "set_b").agg(F.min(order).alias("set")).select("set.*"))
 
-    entries = sets.select(*_LINE, "size", "map_a", "map_b", F.explode(F.arrays_zip("keys", "places")).alias("entry"))
-    entries = entries.select(F.col("entry.keys").alias("key"), F.struct(
-        *_LINE, "size", "map_a", "map_b", F.col("entry.places").alias("place")).alias("x"))
-    group = Window.partitionBy("key")
-    name = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in _LINE]).alias(side)
-    likely = (name("y") < name("x")) & _may_match("x", "y")
-    # a key of two lines is settled by its earliest line; only larger groups are needed again
-    met = kept(entries.withColumns({"y": F.min("x").over(group), "lines": F.count("*").over(group)})
-               .withColumn("likely", likely).filter("likely or lines > 2")
-               .select("key", "x", "lines", F.when(F.col("likely"), name("y")).alias("y")))
-    matched = kept(_verified(docs, met.filter("y is not null").select(name("x"), "y")))
-
-    met = met.filter("lines > 2").select("key", "x")
-    rest = met.join(matched, (F.col("x.doc_id") == matched["doc_id"]) & (F.col("x.line") == matched["line"]), "left_anti")
-    pairs = rest.join(met.withColumnRenamed("x", "y"), "key").filter(likely).select(name("x"), name("y"))
-    matched = matched.union(_verified(docs, pairs))
+    entries = sets.select(*_LINE, "size", "map_a", "map_b", F.explode(F.arrays_zip("keys", "places")).alias("entry")).select(
+        "*", F.col("entry.keys").alias("key"), F.col("entry.places").alias("place")).drop("entry")
+    pairs = kept(_pairs(entries, every=False).distinct())
+    matched = kept(_verified(docs, pairs))
+
+    # lines that looked like the earliest of a key but are not: these meet all others of their keys
+    doubtful = kept(pairs.select("x.*").distinct().join(matched, _LINE, "left_anti"))
+    if not doubtful.isEmpty():
+        keys = kept(entries.join(small(doubtful), _LINE, "left_semi").select("key").distinct())
+        matched = matched.union(_verified(docs, kept(_pairs(entries.join(small(keys), "key", "left_semi"), every=True)
+                                                     .join(small(doubtful.select(F.struct(*_LINE).alias("x"))), "x", "left_semi").distinct())))
     return sets.select(*_LINE).join(matched.distinct(), _LINE, "left_anti")
 
 

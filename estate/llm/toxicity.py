@@ -33,7 +33,7 @@ DECAY = 1e-4
 SCALE = 100.0  # a text's mean is small where few of its words matter; this keeps steps on the vectors even
 POWER = 0.5  # a word that a text repeats n times weighs n ** POWER
 # The training sample: at most this many labelled texts, of at most this many characters each.
-MAX_DOCUMENTS = 4_000
+MAX_DOCUMENTS = 3_000
 MAX_CHARS = 20_000
 
 
