@@ -270,9 +270,9 @@ def ingest_people(spark, root, out=None):
                                  out or work_dir(spark, "ingest_people"))
 
 
-def load_dataset(spark, root, out=None):
-    summary, _ = loading.load_dataset(_t(spark, root, *SPECS), out or work_dir(spark, "load_dataset"), AS_OF,
-                                      demo_keyring(spark), CIPHER_KEY_ID, TOKEN_KEY_ID)
+def load_dataset(spark, root, out=None, as_of=AS_OF, ring=None, cipher_key_id=CIPHER_KEY_ID, token_key_id=TOKEN_KEY_ID):
+    summary, _ = loading.load_dataset(_t(spark, root, *SPECS), out or work_dir(spark, "load_dataset"), as_of,
+                                      ring or demo_keyring(spark), cipher_key_id, token_key_id)
     return summary
 
 
@@ -293,7 +293,9 @@ def assign_identity(spark, root):
 
 def _stream_source(spark, root, name):
     from estate.streaming.sources import stream_table
-    return stream_table(spark, root, name, glob=f"{name}.parquet")
+    from estate.sources.tables import table_path
+    # a pattern that only the table's own name matches: streams take a single file as well as a folder that way
+    return stream_table(spark, f"{table_path(root, name)[:-1]}[t]", name)
 
 
 def stream_bill_intake(spark, root, out=None):
@@ -372,10 +374,11 @@ def register_sql_functions(spark, root):
 
 # ------------------------------------------------------------ refresh and export
 
-def nightly_refresh(spark, root, out=None):
+def nightly_refresh(spark, root, out=None, as_of=AS_OF, ring=None, cipher_key_id=CIPHER_KEY_ID,
+                    token_key_id=TOKEN_KEY_ID):
     from estate.plans import refresh
-    result, _ = refresh.nightly_refresh(_t(spark, root, *SPECS), out or work_dir(spark, "nightly_refresh"), AS_OF,
-                                        demo_keyring(spark), CIPHER_KEY_ID, TOKEN_KEY_ID)
+    result, _ = refresh.nightly_refresh(_t(spark, root, *SPECS), out or work_dir(spark, "nightly_refresh"), as_of,
+                                        ring or demo_keyring(spark), cipher_key_id, token_key_id)
     return result
 
 

@@ -24,7 +24,7 @@ INLINE_MAX = 2_000
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows  # partial counts; a limit would send its rows through one task
 
 
 def small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate.functions import protect
@@ -30,6 +30,7 @@ from estate.plans.checks import contract_reasons
 from estate.plans.common import Tables
 from estate.session import ensure_checkpoint_dir, side_by_side
 from estate.sources import snapshots
+from estate.sources.tables import read_if_written
 
 
 class ValidationError(ValueError):
@@ -119,7 +120,7 @@ def append_bills(batch: DataFrame, t: Tables, as_of: dt.date, store: str, mode:
         raise ValueError(f"unknown mode {mode!r}")
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    stored = _try_read(spark, f"{store}/monthly_bill")
+    stored = read_if_written(spark, f"{store}/monthly_bill")
     checked = validate_bills(batch, t, as_of, stored).checkpoint()
     if mode == "raise" and not checked.filter(~F.col("accepted")).isEmpty():
         raise ValidationError("batch holds rejected bills; nothing appended")
@@ -132,13 +133,6 @@ def append_bills(batch: DataFrame, t: Tables, as_of: dt.date, store: str, mode:
     return checked.select("bill_id", "bill_date", "apartment_no", "service_id", "accepted", "rule")
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing stored yet
-        return None
-
-
 # ---------------------------------------------------------------- people
 
 PERSON_LIMITS = {"ssn": 11, "person_name": 255, "phone": 12, "apartment_no": 12}
@@ -204,7 +198,7 @@ def ingest_people(raw: DataFrame, apartments: DataFrame, ring: DataFrame, cipher
     """
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
-    stored = _try_read(spark, f"{store}/person")
+    stored = read_if_written(spark, f"{store}/person")
     checked = validate_people(raw, apartments, ring, cipher_key_id, token_key_id, stored).checkpoint()
     stored_cols = ["person_id", "ssn_cipher", "ssn_token", "person_name", "phone", "apartment_no"]
     checked.filter("accepted").select(*stored_cols).write.mode("append").parquet(f"{store}/person")
@@ -274,7 +268,8 @@ def _load_table(name: str, t: Tables, accepted: dict[str, DataFrame], base: str,
     checked = spark.read.parquet(staged)
     checked.filter(F.col("rule").isNull()).select(*stored_columns(name)).write.parquet(f"{base}/{name}")
     (checked.filter(F.col("rule").isNotNull())
-     .select(key_text(list(SPECS[name].key)).alias("row_key"), "rule")
+     .select(key_text(list(SPECS[name].key)).alias("row_key"), "rule",
+             F.to_json(F.struct(*stored_columns(name)), {"ignoreNullFields": "false"}).alias("row"))
      .write.parquet(f"{base}/quarantine/table_name={name}"))
     counts = checked.agg(
         F.sum("_copies").alias("rows_in"),
@@ -292,9 +287,9 @@ def load_into(t: Tables, base: str, as_of: dt.date, ring: DataFrame, cipher_key_
     A row is rejected by its own table's rules or when a non-null reference
     matches no accepted parent row, so rejections cascade to children.  Exact
     copies count once; the rest are `repeated`.  Accepted rows are written typed
-    to `<base>/<table>`, rejected ones with key and rule to
-    `<base>/quarantine/table_name=<table>` (read `<base>/quarantine` for all
-    of them).  Each table's checked rows are written once to
+    to `<base>/<table>`, rejected ones with key, rule and the
+    whole row as JSON to `<base>/quarantine/table_name=<table>` (read
+    `<base>/quarantine` for all of them), so they can be repaired from there.  Each table's checked rows are written once to
     `<base>/_checked/<table>` (without plaintext SSNs) and both outputs and
     counts are read from there.  Children are checked against the parent rows
     read back from storage, which also cuts the lineage between levels.

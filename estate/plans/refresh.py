@@ -22,6 +22,7 @@ from estate.model import SPECS
 from estate.plans import billing, community, loading
 from estate.plans.common import Tables
 from estate.sources import snapshots
+from estate.sources.tables import read_if_written
 from estate.session import ensure_checkpoint_dir, side_by_side
 
 REPORTS = {
@@ -66,6 +67,18 @@ def publish_committed(spark, out_root: str, version: str | None = None) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{base}/{name}`")
 
 
+def _empty_months(spark, before: DataFrame, st: DataFrame, months: DataFrame | None, out_dir: str) -> None:
+    """Replace the stored months that were recomputed and have no statement any more by months without rows."""
+    kind = dict(st.dtypes)["bill_month"]
+    stored = before.select(F.col("bill_month").cast(kind).alias("bill_month"))
+    if months is not None:
+        stored = stored.join(months.select("bill_month").distinct(), "bill_month", "left_semi")
+    gone = stored.join(st.select("bill_month").distinct(), "bill_month", "left_anti")
+    none = st.drop("bill_month").limit(0)
+    for row in gone.select(F.col("bill_month").cast("string").alias("month")).collect():  # a row per calendar month
+        none.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/bill_month={row['month']}")
+
+
 def export_monthly_statements(t: Tables, out_dir: str, months: DataFrame | None = None) -> DataFrame:
     """Write monthly statements to `out_dir` partitioned by bill_month, replacing only the months written.
 
@@ -73,12 +86,19 @@ def export_monthly_statements(t: Tables, out_dir: str, months: DataFrame | None
     default every month is written.  Returns one row per month written:
     bill_month, apartments, amount.
     """
-    ensure_checkpoint_dir(next(iter(t.values())).sparkSession)
+    spark = next(iter(t.values())).sparkSession
+    ensure_checkpoint_dir(spark)
     st = billing.monthly_statement(t)
     if months is not None:
         st = st.join(months.select("bill_month").distinct(), "bill_month", "left_semi")
     st = st.checkpoint()
-    (st.repartition("bill_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    before = read_if_written(spark, out_dir)
+    if before is not None:  # taken down before its files are replaced
+        before = before.select("bill_month").distinct().checkpoint()
+    # rebalancing keeps a month's rows together but splits a month too large for one task
+    (st.hint("rebalance", F.col("bill_month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bill_month").parquet(out_dir))
+    if before is not None:
+        _empty_months(spark, before, st, months, out_dir)
     return st.groupBy("bill_month").agg(F.count(F.lit(1)).alias("apartments"),
                                         F.sum("amount").cast("decimal(19,4)").alias("amount"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,18 +33,24 @@ def commit(spark: SparkSession, root: str, version: str, outputs: list[str]) ->
      .coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_commits"))
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
+def latest_version(spark: SparkSession, root: str, output: str | None = None) -> str | None:
+    """The newest committed version, or the newest that holds `output`; None if there is none."""
     try:
         log = spark.read.schema("version string, committed_at timestamp_ntz, outputs array<string>").json(
             f"{root.rstrip('/')}/_commits")
-    except Exception:  # no commit yet
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    if output is not None:
+        log = log.filter(F.array_contains("outputs", output))
     row = log.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 
 
 def read_output(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    version = version or latest_version(spark, root)
+    """`name` from the given version, by default the newest that holds it: a version may replace only some outputs."""
+    version = version or latest_version(spark, root, name)
     if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
+        raise FileNotFoundError(f"no committed version of {name} under {root}")
     return spark.read.parquet(f"{version_path(root, version)}/{name}")

@@ -1,13 +1,9 @@
 """Streaming bill intake, running service counts, running apartment spend and late-bill alerts.
 
-Bills arrive in arrival order (`submitted_at`).  Re-sent bills are exact
-copies of an earlier row, so they carry the original's `submitted_at`.  Each
-query drops them with `dropDuplicatesWithinWatermark` on bill_id, with the
-watermark on arrival time: a copy arriving while the original is still in
-state is dropped as a duplicate, and a copy arriving later than the watermark
-delay is dropped as late, so state stays bounded by the delay instead of
-holding every bill ever seen.  The delay only has to cover how far arrival
-order may deviate from `submitted_at`.
+Re-sent bills are copies of an earlier row.  Each query drops them by bill_id,
+however late or out of order they arrive, so no bill is ever lost or counted
+twice.  That takes one id per bill in the state store; with RocksDB, which
+`build_session` sets, this state lies on disk and is checkpointed in changes.
 """
 
 from __future__ import annotations
@@ -18,19 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from estate.functions.timecols import wall_clock_instant
 from estate.plans.common import Tables
 from estate.plans.loading import validate_bills
 from estate.streaming.sources import latest_per_key, read_batches, run, write_batch
 
-ARRIVAL_DELAY = "7 days"
 
-
-def distinct_arrivals(bills: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
+def distinct_arrivals(bills: DataFrame) -> DataFrame:
     """The bill stream with re-sent copies dropped, also across restarts (state lives in the checkpoint)."""
-    return (bills.withColumn("_arrival", wall_clock_instant("submitted_at"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicatesWithinWatermark(["bill_id"]))
+    return bills.dropDuplicates(["bill_id"])
 
 
 # ------------------------------------------------------------ intake
@@ -45,11 +36,13 @@ def start_bill_intake(bills: DataFrame, t: Tables, as_of: dt.date, store: str, c
     cols = ["bill_id", "bill_date", "apartment_no", "service_id", "submitted_at"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_bills(batch.select(*cols), t, as_of).checkpoint()
+        batch = batch.select(*cols).persist()  # validation reads it several times
+        checked = validate_bills(batch, t, as_of).checkpoint()
         write_batch(checked.filter("accepted").select(*cols), f"{store}/monthly_bill", batch_id)
         write_batch(checked.filter(~F.col("accepted")).select(*cols, "rule"), f"{store}/quarantine", batch_id)
+        batch.unpersist()
 
-    return run(distinct_arrivals(bills).drop("_arrival").writeStream.foreachBatch(handle), checkpoint, available_now)
+    return run(distinct_arrivals(bills).writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def intake_result(spark: SparkSession, store: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from estate.model import SPECS
+from estate.sources.tables import read_if_written
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
@@ -41,9 +42,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
     """All committed batch outputs under `root` (with their batch_id), optionally only those before a batch."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:  # nothing written yet
+    df = read_if_written(spark, root)
+    if df is None:
         return None
     if before is not None:
         df = df.filter(F.col("batch_id") < F.lit(before))

@@ -5,6 +5,7 @@ import hashlib
 import hmac
 import re
 import tempfile
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -15,6 +16,7 @@ from estate.functions import protect
 from estate.model import SPECS, load_order
 from estate.plans import billing, loading, refresh
 from estate.sources import read_tables, snapshots
+from estate.sources.tables import read_if_written
 from tests.conftest import data_dir, spark_rows
 
 TIME = re.compile(r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]")
@@ -122,7 +124,7 @@ def test_append_bills_raise_mode_writes_nothing(spark):
     store = tempfile.mkdtemp(prefix="estate-append-")
     with pytest.raises(loading.ValidationError):
         loading.append_bills(t["monthly_bill"], t, jobs.AS_OF, store, mode="raise")
-    assert loading._try_read(spark, f"{store}/monthly_bill") is None
+    assert read_if_written(spark, f"{store}/monthly_bill") is None
 
 
 def test_append_bills_quarantine_then_reappend_rejects_stored_ids(spark):
@@ -211,3 +213,33 @@ def test_a_service_held_by_differing_rows_gives_each_bill_one_row(spark):
     assert sorted(((r.bill_id, r.rule) for r in rows), key=repr) == [(1, "contract"), (2, None)]
     flags = loading.contract_flags(t, jobs.AS_OF)
     assert sorted((r.service_id, r._contract) for r in flags.collect()) == [("s1", "expired"), ("s2", None)]
+
+
+def test_only_a_missing_path_counts_as_nothing_stored(spark, scratch):
+    assert read_if_written(spark, f"{scratch}/never-written") is None
+    broken = f"{scratch}/broken.parquet"
+    with open(broken, "w") as f:
+        f.write("this is made up for the test and no Parquet file")
+    with pytest.raises(Exception):
+        read_if_written(spark, broken)
+
+
+def test_a_version_with_one_table_leaves_the_others_readable(spark, scratch):
+    root = f"{scratch}/versions"
+    for version, tables in (("1", ["building", "service"]), ("2", ["service"])):
+        for name in tables:
+            spark.createDataFrame([(version,)], "version string").write.parquet(f"{root}/v={version}/{name}")
+        snapshots.commit(spark, root, version, tables)
+    assert snapshots.read_output(spark, root, "building").first()["version"] == "1"
+    assert snapshots.read_output(spark, root, "service").first()["version"] == "2"
+
+
+def test_an_exported_month_without_bills_is_emptied(spark, scratch):
+    apartment = spark.createDataFrame([("A", 1, 1)], SPECS["apartment"].schema)
+    service = spark.createDataFrame([("S1", "Cleaning", Decimal(5), "C")], SPECS["service"].schema)
+    when = dt.datetime(2024, 5, 1)
+    bills = [(i, dt.date(2024, i, 1), "A", "S1", when) for i in (1, 2)]
+    for kept in (bills, bills[1:]):
+        t = {"apartment": apartment, "service": service, "monthly_bill": spark.createDataFrame(kept, SPECS["monthly_bill"].schema)}
+        refresh.export_monthly_statements(t, f"{scratch}/statements").collect()
+        assert spark.read.parquet(f"{scratch}/statements").count() == len(kept)

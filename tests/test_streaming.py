@@ -131,3 +131,16 @@ def test_people_intake_equals_batch_ingest(spark):
                          protect.decrypt("ssn_cipher", ring, jobs.CIPHER_KEY_ID).alias("ssn"))
 
     assert spark_rows(plain(got)) == spark_rows(plain(want))
+
+
+def test_unsorted_folder_tables_stream_like_their_batch_jobs(spark):
+    root = tempfile.mkdtemp(prefix="estate-folder-")
+    for name in SPECS:
+        os.symlink(f"{_root()}/{name}.parquet", f"{root}/{name}.parquet") if name != "monthly_bill" else (
+            spark.read.parquet(f"{_root()}/{name}.parquet").orderBy(F.rand(1)).repartition(4)
+            .write.parquet(f"{root}/{name}.parquet"))
+    for at in (root, _root()):
+        late = jobs.late_bill_arrivals(spark, at)
+        assert spark_rows(jobs.stream_late_bill_alerts(spark, at).select(*late.columns)) == spark_rows(late)
+    used = jobs.service_frequency(spark, root).select("service_id", "times_used")
+    assert spark_rows(jobs.stream_service_frequency(spark, root)) == spark_rows(used)
