@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            width = max(pa.compute.max(pa.compute.list_value_length(t.column("vector"))).as_py() for t in (left, right))
+            width = max(pc.max(pc.list_value_length(t.column("vector"))).as_py() for t in (left, right))
             points, wanted = _matrix(left.column("vector"), width), _matrix(right.column("vector"), width)
             ids, tree = left.column("vec_id").to_numpy(), build(points)
             bounds = np.maximum(wanted, 0) @ tree.highs.T + np.minimum(wanted, 0) @ tree.lows.T
