@@ -13,8 +13,8 @@ occurrence beforehand.  The rest is a prefix-filter join:
 * What passes is verified on the words themselves.
 
 A line needs one earlier match to go, not all of them.  So each line is first
-compared with the earliest line of each of its keys, which settles large groups
-of near copies in linear work, and only unmatched lines meet all others.
+compared with a few lines of each of its keys, which settles large groups of
+near copies in linear work, and only unmatched lines meet more and more others.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ LEAST_WORDS = 5  # shorter lines, such as headings and brackets, are never remov
 SIMILARITY = 0.8
 BUCKETS = 1 << 18  # words are counted by hash, so the counts have a fixed size; sharing a count only costs time
 FREQUENT = 200  # a key expected in more lines gets another word
+PARTNERS = 4  # lines of a key that a line is compared with at first
 LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four
 NEEDED_BITS = 1 << 23
 _LINE = ["doc_id", "line"]
@@ -166,13 +167,13 @@ def _likely(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarra
     return good & (unlike <= both - 2 * overlap)
 
 
-def _pairs(entries: DataFrame, every: bool) -> DataFrame:
+def _pairs(entries: DataFrame, low: int, high: int) -> DataFrame:
     """(x, y) lines that share a key and may match, y the earlier one.
 
-    Unless `every` pair is wanted, a line that may match the earliest line of a
-    key is paired with no other line of that key.
+    Of the lines that an `open` line x may match in a key, counted from the
+    earliest one and then backwards from x, it gets number `low` up to `high`.
     """
-    names = [*_LINE, "size", "place", "map_a", "map_b"]
+    names = [*_LINE, "size", "place", "map_a", "map_b", "open"]
     partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = entries.select("key", *names).repartition(partitions, "key").sortWithinPartitions("key", *_LINE)
 
@@ -180,20 +181,23 @@ def _pairs(entries: DataFrame, every: bool) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def joined(rows: pa.Table) -> pa.RecordBatch:
-            x = {n: rows.column(n).to_numpy() for n in ["key", *names]}
+            x = {n: rows.column(n).to_numpy() for n in ["key", *names[1:]]}
             begin = np.flatnonzero(np.diff(x["key"], prepend=x["key"][:1] - 1))
             lengths = np.diff(np.append(begin, len(x["key"])))
             first = np.repeat(begin, lengths)
-            i = np.flatnonzero(np.arange(len(first)) > first)
-            star = _likely(x, i, first[i])
-            left, right = [i[star]], [first[i[star]]]
-            i = i if every else i[~star]
-            back = 1
-            while len(i := i[i - back > first[i]]):  # the row so many places before, as long as the key has one
-                good = _likely(x, i, i - back)
-                left.append(i[good])
-                right.append(i[good] - back)
+            i = np.flatnonzero((np.arange(len(first)) > first) & x["open"])
+            met, left, right, back = np.zeros(len(first), np.int64), [], [], 0
+            while len(i):
+                j = i - back if back else first[i]
+                good = _likely(x, i, j)
+                wanted = good & (met[i] >= low)
+                left.append(i[wanted])
+                right.append(j[wanted])
+                met[i[good]] += 1
                 back += 1
+                i = i[(met[i] < high) & (i - back > first[i])]
+            if not left:
+                left = right = [i]
             left, right = np.concatenate(left), np.concatenate(right)
             sides = [pa.StructArray.from_arrays([rows.column(n).combine_chunks().take(pa.array(at)) for n in _LINE], _LINE)
                      for at in (left, right)]
@@ -262,15 +266,19 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
     entries = sets.select(*_LINE, "size", "map_a", "map_b", F.explode(F.arrays_zip("keys", "places")).alias("entry")).select(
         "*", F.col("entry.keys").alias("key"), F.col("entry.places").alias("place")).drop("entry")
-    pairs = kept(_pairs(entries, every=False).distinct())
-    matched = kept(_verified(docs, pairs))
-
-    # lines that looked like the earliest of a key but are not: these meet all others of their keys
-    doubtful = kept(pairs.select("x.*").distinct().join(matched, _LINE, "left_anti"))
-    if not doubtful.isEmpty():
-        keys = kept(entries.join(small(doubtful), _LINE, "left_semi").select("key").distinct())
-        matched = matched.union(_verified(docs, kept(_pairs(entries.join(small(keys), "key", "left_semi"), every=True)
-                                                     .join(small(doubtful.select(F.struct(*_LINE).alias("x"))), "x", "left_semi").distinct())))
+    # A line leaves with its first match.  In a group of near copies that is mostly among the first few it meets,
+    # so the many pairs of such a group are never formed; lines without a match go on to all others.
+    low, high, asked, matched = 0, PARTNERS, entries.withColumn("open", F.lit(True)), None
+    while True:
+        pairs = kept(_pairs(asked, low, high).distinct())
+        found = kept(_verified(docs, pairs))
+        matched = found if matched is None else matched.union(found)
+        unmatched = kept(pairs.select("x.*").distinct().join(found, _LINE, "left_anti").withColumn("open", F.lit(True)))
+        if unmatched.isEmpty():
+            break
+        keys = kept(entries.join(small(unmatched), _LINE, "left_semi").select("key").distinct())
+        asked = entries.join(small(keys), "key", "left_semi").join(small(unmatched), _LINE, "left").fillna(False, "open")
+        low, high = high, 8 * high
     return sets.select(*_LINE).join(matched.distinct(), _LINE, "left_anti")
 
 
