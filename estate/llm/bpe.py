@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame
 
 from estate.llm.common import ranges, slices
 
+# Ids take several times the memory of their text, so these slices are small.
+SLICE_BYTES, SLICE_ROWS = 2 << 20, 500
+
 # Split pattern of the byte-level vocabularies: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,7 +52,7 @@ def read_ranks(path: str) -> list[bytes]:
 class _Encoder:
     """The tokenizer of one Python worker, with the ids of the stretches it has met lately."""
 
-    KNOWN = 400_000  # stretches kept; beyond it the memory is emptied and fills anew
+    KNOWN = 200_000  # stretches kept; beyond it the memory is emptied and fills anew
     JOINED = 1_000  # stretches tokenized as one text, told apart again by the offsets
 
     def __init__(self, tokens: tuple[bytes, ...]):
@@ -140,9 +143,10 @@ def encode_texts(texts: pa.Array, tokens: tuple[bytes, ...]) -> tuple[np.ndarray
             np.diff(np.concatenate([[0], np.cumsum(counts)])[bounds]))
 
 
-def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", offsets: bool = True) -> DataFrame:
     """(key, ids, starts) of every row: token ids of the whole text and the character where each token begins.
 
+    Without `offsets` there is no column `starts`.
     A character split over tokens is the start of each of them.  NULL and
     empty texts have no tokens.  Repeated rows are encoded each for itself.
     """
@@ -150,20 +154,20 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     tokens = spark.sparkContext.broadcast(tuple(read_ranks(ranks_path)))  # as large as the vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, starts, counts = encode_texts(pc.fill_null(batch.column("text"), ""), tokens.value)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            yield pa.record_batch([batch.column("key"), pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())),
-                                   pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32()))],
-                                  names=[key, "ids", "starts"])
+            ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in ([ids, starts] if offsets else [ids])]
+            yield pa.record_batch([batch.column("key"), *lists], names=[key, "ids", "starts"][:1 + len(lists)])
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    return rows.mapInArrow(run, f"`{key}` {dict(docs.dtypes)[key]}, ids array<int>, starts array<int>")
+    return rows.mapInArrow(run, f"`{key}` {dict(docs.dtypes)[key]}, ids array<int>" + ", starts array<int>" * offsets)
 
 
 def decode_ids(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The bytes that each list of ids stands for."""
-    joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
+    ends = pc.subtract(ids.offsets, ids.offsets[0])  # a slice begins anywhere in its values
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids.flatten())), b"")
     return pc.if_else(pc.is_null(ids), pa.scalar(None, pa.binary()), joined)
 
 
@@ -177,7 +181,7 @@ def decode(coded: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(tokens.value, pa.binary())
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
             data = decode_ids(batch.column("ids"), table)
             try:
                 text = data.cast(pa.string())
