@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate.session import ensure_checkpoint_dir
+from estate.session import ensure_checkpoint_dir, work_dir
 
 # Texts are processed in slices of about this many bytes, so memory follows the slice, not the batch.
 SLICE_BYTES = 8 << 20
@@ -28,6 +28,13 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like `kept`, as a compressed table of which later steps read only the columns they need."""
+    folder = work_dir(df.sparkSession, "corpus")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """Fold of a document: crc32 of its id as text, modulo `folds` (NULL for a NULL id)."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +31,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate.llm import words
-from estate.llm.common import kept, slices
+from estate.llm.common import kept, slices, stored
 from estate.operators.lookup import small
 
 LEAST_WORDS = 5  # shorter lines, such as headings and brackets, are never removed
 SIMILARITY = 0.8
-BUCKETS = 1 << 18  # words are counted by hash, so the counts have a fixed size; sharing a count only costs time
+BLOCKS, BLOCK = 1 << 8, 1 << 16
+BUCKETS = BLOCKS * BLOCK  # words are counted by hash, so the counts have a fixed size; sharing a count only costs time
+STEPS = 8  # counts are kept as logarithms, in one byte with so many steps for each doubling
+FARTHEST = 255  # a key's place in its line is kept in one byte, too
 FREQUENT = 200  # a key expected in more lines gets another word
 PARTNERS = 4  # lines of a key that a line is compared with at first
 LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four
 NEEDED_BITS = 1 << 23
 _LINE = ["doc_id", "line"]
+_COUNT = np.dtype([("at", "<u2"), ("n", "<u4")])
+
+
+class Counts(NamedTuple):
+    levels: np.ndarray  # logarithm of how many words of all lines fall into each bucket
+    words: int
 
 
 class _Lines:
@@ -66,7 +76,7 @@ class _Lines:
         codes = split.codes[np.repeat(long, lengths)]
         owner = np.repeat(np.arange(long.sum()), lengths[long])
         self.used = np.bincount(codes, minlength=len(self.hashes))
-        self.count = np.zeros(len(self.hashes), np.int64) if counts is None else counts[self.hashes % np.uint64(BUCKETS)]
+        self.count = np.zeros(len(self.hashes), np.int64) if counts is None else counts[self.hashes % np.uint64(BUCKETS)].astype(np.int64)
         order = np.lexsort((self.hashes, self.count))
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
@@ -78,24 +88,40 @@ class _Lines:
         self.start = np.cumsum(self.size) - self.size
 
 
-def counted(docs: DataFrame) -> np.ndarray:
-    """How many words of all lines fall into each bucket."""
+def counted(docs: DataFrame) -> Counts:
+    """How frequent the words of all lines are."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             lines = _Lines(batch.column("text"))
-            total += np.bincount((lines.hashes % np.uint64(BUCKETS)).astype(np.int64), lines.used, BUCKETS).astype(np.int64)
-        there = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(there), pa.array(total[there])], names=["bucket", "n"])
-
-    out = np.zeros(BUCKETS, np.int64)
-    rows = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out[rows["bucket"].to_numpy(np.int64)] = rows["n"]
-    return out
-
-
-def _long_keys(hashes: list[int], counts: list[int], prefix: int, first: int, total: int,
+            bucket, inverse = np.unique((lines.hashes % np.uint64(BUCKETS)).astype(np.int64), return_inverse=True)
+            n = np.bincount(inverse, lines.used, len(bucket)).astype(np.int64)
+            bucket, n = bucket[n > 0], n[n > 0]
+            part = np.empty(len(n), _COUNT)
+            part["at"], part["n"] = bucket % BLOCK, n
+            ends = np.searchsorted(bucket, np.arange(BLOCKS + 1) * BLOCK) * _COUNT.itemsize
+            packed = pa.Array.from_buffers(pa.binary(), BLOCKS, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(part.tobytes())])
+            yield pa.record_batch([pa.array(np.arange(BLOCKS, dtype=np.int32)), packed], names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                part = np.frombuffer(packed, _COUNT)
+                totals.setdefault(block, np.zeros(BLOCK, np.int64))[part["at"]] += part["n"]
+        levels = [np.minimum(STEPS * np.log2(np.maximum(n, 1)), 255).astype(np.uint8).tobytes() for n in totals.values()]
+        yield pa.record_batch([pa.array(totals.keys(), pa.int32()), pa.array(levels, pa.binary()),
+                               pa.array([int(n.sum()) for n in totals.values()], pa.int64())], names=["block", "levels", "words"])
+
+    parts = docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block")
+    levels, total = np.zeros((BLOCKS, BLOCK), np.uint8), 0
+    for row in parts.mapInArrow(add, "block int, levels binary, words long").collect():  # BLOCKS rows of BLOCK bytes
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+        total += row["words"]
+    return Counts(levels.ravel(), total)
+
+
+def _long_keys(hashes: list[int], counts: list[float], prefix: int, first: int, total: int,
                frequent: int) -> list[tuple[int, int]]:
     """(key, place of its last word) for keys that begin with a frequent word of the prefix.
 
@@ -116,15 +142,18 @@ def _long_keys(hashes: list[int], counts: list[int], prefix: int, first: int, to
 
 
 def _keyed(docs: DataFrame, counts: Broadcast, frequent: int) -> DataFrame:
-    """Each line long enough: where it stands, a 128-bit hash of its set, size, parity map and keys with their places."""
+    """Each line long enough: where it stands, a 128-bit hash of its set, size, parity map and keys.
+
+    A key's last byte is its place in the line.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = max(1, int(counts.value.sum()) // 20)
+        total = max(1, counts.value.words // 20)
         for batch in slices(batches, "text"):
-            lines = _Lines(batch.column("text"), counts.value)
+            lines = _Lines(batch.column("text"), counts.value.levels)
             if not len(lines.doc):
                 continue
-            h, n = lines.hashes[lines.word], lines.count[lines.word]
+            h, n = lines.hashes[lines.word], 2.0 ** (lines.count[lines.word] / STEPS)
             bit, half = np.uint64(1) << (h & np.uint64(63)), (h >> np.uint64(6)) & np.uint64(1)
             prefix = lines.size - np.ceil(SIMILARITY * lines.size - 1e-9).astype(np.int64) + 1
             place = np.arange(len(h)) - lines.start[lines.owner]
@@ -141,19 +170,19 @@ def _keyed(docs: DataFrame, counts: Broadcast, frequent: int) -> DataFrame:
             owner, key, at = map(np.concatenate, (owner, key, at))
             order = np.argsort(owner, kind="stable")
             offsets = pa.array(np.searchsorted(owner[order], np.arange(len(lines.doc) + 1)), pa.int32())
+            keys = words.mix(key[order]) & ~np.uint64(FARTHEST) | np.minimum(at[order], FARTHEST).astype(np.uint64)
             columns = [np.add.reduceat(words.mix(h), lines.start), np.add.reduceat(words.mix(h ^ np.uint64(0x5bd1e995)), lines.start),
                        np.bitwise_xor.reduceat(np.where(half == 0, bit, np.uint64(0)), lines.start),
                        np.bitwise_xor.reduceat(np.where(half == 1, bit, np.uint64(0)), lines.start)]
             yield pa.record_batch(
                 [batch.column("doc_id").take(pa.array(lines.doc)), pa.array(lines.line.astype(np.int32)),
                  *[pa.array(c.view(np.int64)) for c in columns], pa.array(lines.size.astype(np.int32)),
-                 pa.ListArray.from_arrays(offsets, pa.array(words.mix(key[order]).view(np.int64))),
-                 pa.ListArray.from_arrays(offsets, pa.array(at[order].astype(np.int32)))],
-                names=["doc_id", "line", "set_a", "set_b", "map_a", "map_b", "size", "keys", "places"])
+                 pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))],
+                names=["doc_id", "line", "set_a", "set_b", "map_a", "map_b", "size", "keys"])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, line int, set_a long, set_b long, map_a long, map_b long, size int, "
-             "keys array<long>, places array<int>")
+             "keys array<long>")
 
 
 def _likely(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -162,7 +191,8 @@ def _likely(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarra
     both = size[i] + size[j]
     overlap = both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
     good = np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j]) - 1e-9
-    good &= (np.minimum(place[i], place[j]) + 1 + np.minimum(size[i] - place[i], size[j] - place[j]) - 1) >= overlap
+    good &= ((np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j]) >= overlap)
+             | (np.maximum(place[i], place[j]) == FARTHEST))
     unlike = sum(np.bitwise_count((x[m][i] ^ x[m][j]).view(np.uint64)).astype(np.int64) for m in ("map_a", "map_b"))
     return good & (unlike <= both - 2 * overlap)
 
@@ -261,11 +291,12 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     counts = docs.sparkSession.sparkContext.broadcast(counted(docs))
-    order = F.struct(*_LINE, "size", "map_a", "map_b", "keys", "places")
-    sets = kept(_keyed(docs, counts, frequent).groupBy("set_a", "set_b").agg(F.min(order).alias("set")).select("set.*"))
+    order = F.struct(*_LINE, "size", "map_a", "map_b", "keys")
+    sets = stored(_keyed(docs, counts, frequent).groupBy("set_a", "set_b").agg(F.min(order).alias("set")).select("set.*"))
 
-    entries = sets.select(*_LINE, "size", "map_a", "map_b", F.explode(F.arrays_zip("keys", "places")).alias("entry")).select(
-        "*", F.col("entry.keys").alias("key"), F.col("entry.places").alias("place")).drop("entry")
+    key, place = F.shiftright("entry", 8), F.col("entry").bitwiseAND(FARTHEST).cast("int")
+    entries = sets.select(*_LINE, "size", "map_a", "map_b", F.explode("keys").alias("entry")).select(
+        *_LINE, "size", "map_a", "map_b", key.alias("key"), place.alias("place"))
     # A line leaves with its first match.  In a group of near copies that is mostly among the first few it meets,
     # so the many pairs of such a group are never formed; lines without a match go on to all others.
     low, high, asked, matched = 0, PARTNERS, entries.withColumn("open", F.lit(True)), None
