@@ -40,7 +40,7 @@ BLOCKS, BLOCK = 1 << 8, 1 << 16
 BUCKETS = BLOCKS * BLOCK  # words are counted by hash, so the counts have a fixed size; sharing a count only costs time
 STEPS = 8  # counts are kept as logarithms, in one byte with so many steps for each doubling
 FARTHEST = 255  # a key's place in its line is kept in one byte, too
-FREQUENT = 200  # a key expected in more lines gets another word
+FREQUENT = 500  # a key expected in more lines gets another word
 PARTNERS = 4  # lines of a key that a line is compared with at first
 LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four
 NEEDED_BITS = 1 << 23
