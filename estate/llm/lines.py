@@ -15,12 +15,21 @@ occurrence beforehand.  The rest is a prefix-filter join:
 A line needs one earlier match to go, not all of them.  So each line is first
 compared with a few lines of each of its keys, which settles large groups of
 near copies in linear work, and only unmatched lines meet more and more others.
+
+Lines made from one template share keys of any such length without matching.
+A crowded key is therefore divided into parts, and lines are compared within
+these first.  Lines still unmatched then get keys for each size of a match:
+sets of s and t words match if at most d words are in only one of them, so if
+words are dealt into d + k boxes, at least k boxes are equal, and all choices of
+k boxes are keys.  For short lines these hold nearly all words.  Keys that are
+crowded even so are compared as pairs of blocks, each on its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +52,8 @@ FARTHEST = 255  # a key's place in its line is kept in one byte, too
 FREQUENT = 500  # a key expected in more lines gets another word
 PARTNERS = 4  # lines of a key that a line is compared with at first
 LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four
+CROWD = 2_000  # a key with more lines is divided, so this bounds what is compared in one place
+CHOICES = 64  # keys of a line for each size of a match, if its first keys are crowded
 NEEDED_BITS = 1 << 23
 _LINE = ["doc_id", "line"]
 _COUNT = np.dtype([("at", "<u2"), ("n", "<u4")])
@@ -251,11 +262,10 @@ def _pairs(entries: DataFrame, low: int, high: int) -> DataFrame:
     return grouped.mapInArrow(run, f"x {kind}, y {kind}")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(doc_id, line) of the lines in `pairs` (x, y) whose words match those of y."""
-    # a bitmap of fixed size tells most lines that are in no pair, so their words are not read out
-    at = pairs.select(F.explode(F.array("x", "y")).alias("z")).select(
-        F.pmod(F.xxhash64("z.doc_id", "z.line"), F.lit(NEEDED_BITS)).alias("at"))
+def _read(docs: DataFrame, needed: DataFrame, columns: str, made: Callable[[_Lines], list[pa.Array]]) -> DataFrame:
+    """(doc_id, line, *columns) of the lines in `needed` (doc_id, line) and a few others; `made` gives the columns."""
+    # a bitmap of fixed size tells most lines that are not needed, so their words are not read out
+    at = needed.select(F.pmod(F.xxhash64(*_LINE), F.lit(NEEDED_BITS)).alias("at"))
     marks = at.groupBy(F.floor(F.col("at") / 64).alias("place")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits")).toPandas()
     bitmap = np.zeros(NEEDED_BITS // 64, np.int64)
@@ -263,19 +273,27 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", "text", F.transform(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), lambda i: F.pmod(
         F.xxhash64("doc_id", i), F.lit(NEEDED_BITS)).cast("int")).alias("at"))
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    names = [*_LINE, *(c.split()[0] for c in columns.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             at = batch.column("at").flatten().to_numpy()
-            needed = (shared.value[at >> 6] >> (at & 63)) & 1 == 1
-            found = _Lines(batch.column("text"), wanted=lambda doc, line: needed)
-            offsets = pa.array(np.append(found.start, len(found.word)), pa.int32())
-            yield pa.record_batch(
-                [batch.column("doc_id").take(pa.array(found.doc)), pa.array(found.line.astype(np.int32)),
-                 pa.ListArray.from_arrays(offsets, pa.array(found.hashes[found.word].view(np.int64)))],
-                names=["doc_id", "line", "words"])
+            wanted = (shared.value[at >> 6] >> (at & 63)) & 1 == 1
+            found = _Lines(batch.column("text"), wanted=lambda doc, line: wanted)
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(found.doc)), pa.array(found.line.astype(np.int32)),
+                                   *made(found)], names=names)
 
-    sets = lines.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, line int, words array<long>")
+    return lines.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, line int, {columns}")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(doc_id, line) of the lines in `pairs` (x, y) whose words match those of y."""
+
+    def made(found: _Lines) -> list[pa.Array]:
+        offsets = pa.array(np.append(found.start, len(found.word)), pa.int32())
+        return [pa.ListArray.from_arrays(offsets, pa.array(found.hashes[found.word].view(np.int64)))]
+
+    sets = _read(docs, pairs.select(F.explode(F.array("x", "y")).alias("z")).select("z.*"), "words array<long>", made)
     sets = kept(sets.select(F.struct(*_LINE).alias("z"), "words"))
     both = (pairs.join(sets.withColumnsRenamed({"z": "y", "words": "others"}), "y")
             .join(sets.withColumnRenamed("z", "x"), "x"))
@@ -284,7 +302,94 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.filter(shared_words >= SIMILARITY * union - 1e-9).select("x.*").distinct()
 
 
-def firsts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+def _boxes(size: int, other: int) -> tuple[int, int]:
+    """(boxes, how many of them are equal) for matching sets of these sizes; (0, 0) if such sets cannot match."""
+    overlap = math.ceil((size + other) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
+    if overlap > min(size, other):
+        return 0, 0
+    apart = size + other - 2 * overlap
+    equal = 1
+    while apart and equal < overlap and math.comb(apart + equal + 1, apart) <= CHOICES:
+        equal += 1
+    return apart + equal, equal
+
+
+def _sized_keys(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Keys of lines of equal size (rows of word hashes) that each shares with any match whose size is in `sizes`."""
+    count, size = hashes.shape
+    value, keys = words.mix(hashes), [np.zeros((count, 0), np.uint64)]
+    for other in sizes:
+        boxes, equal = _boxes(size, other)
+        if not boxes:
+            continue
+        content = np.zeros((count, boxes), np.uint64)
+        np.add.at(content, (np.arange(count)[:, None], (value >> np.uint64(20)) % np.uint64(boxes)), value)
+        chosen = np.array(list(combinations(range(boxes), equal)))
+        kind = words.mix(np.arange(len(chosen), dtype=np.uint64) + np.uint64(min(size, other) << 40 | max(size, other) << 10))
+        keys.append(words.mix(content[:, chosen].sum(axis=2, dtype=np.uint64) ^ kind))
+    return np.concatenate(keys, axis=1)
+
+
+def _sized(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The `members` (lines with size and parity map) with each `key` for the sizes of their matches."""
+    sizes = sorted(r["size"] for r in members.select("size").distinct().collect())
+
+    def made(found: _Lines) -> list[pa.Array]:
+        keys: list[np.ndarray] = [np.zeros(0, np.uint64)] * len(found.size)
+        for size in np.unique(found.size).tolist():
+            near = [t for t in sizes if _boxes(size, t)[0]]
+            at = np.flatnonzero(found.size == size)
+            for part in np.array_split(at, len(at) // 1_000 + 1):
+                rows = found.hashes[found.word[found.start[part][:, None] + np.arange(size)]]
+                for i, row in zip(part.tolist(), _sized_keys(rows, near)):
+                    keys[i] = row
+        offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+        return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))]
+
+    keyed = _read(docs, members, "keys array<long>", made).join(members, _LINE)
+    return keyed.select(*members.columns, F.lit(FARTHEST).alias("place"), F.explode("keys").alias("key"))
+
+
+def _crowded(entries: DataFrame, crowd: int) -> DataFrame:
+    """(key, parts) of the keys with more than `crowd` lines, with the parts of about that size that they make."""
+    lines = entries.groupBy("key").agg(F.count("*").alias("lines")).filter(F.col("lines") > crowd)
+    return kept(lines.select("key", F.ceil(F.col("lines") / crowd).alias("parts")))
+
+
+def _divided(entries: DataFrame, crowded: DataFrame, paired: bool) -> DataFrame:
+    """`entries` with crowded keys replaced by one for each part or, if `paired`, for each pair of parts."""
+    part = F.pmod(F.xxhash64(*_LINE), "parts")
+    rows = entries.join(small(crowded), "key", "left").withColumn("part", part)
+    inner = F.xxhash64("key", "part")
+    if paired:
+        others = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+            F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        rows = rows.withColumn("other", F.explode(others))
+        inner = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    return rows.withColumn("key", F.when(F.col("parts").isNull(), F.col("key")).otherwise(inner)).select(*entries.columns)
+
+
+def _matched(docs: DataFrame, entries: DataFrame, unmatched: DataFrame | None = None) -> DataFrame:
+    """(doc_id, line) of all lines, or of the `unmatched` ones, that match an earlier line with a common key."""
+    # A line leaves with its first match.  In a group of near copies that is mostly among the first few it meets,
+    # so the many pairs of such a group are never formed; lines without a match go on to all others.
+    low, high, matched = 0, PARTNERS, None
+    while True:
+        asked = entries.withColumn("open", F.lit(True))
+        if unmatched is not None:
+            keys = kept(entries.join(small(unmatched), _LINE, "left_semi").select("key").distinct())
+            marked = small(unmatched.withColumn("open", F.lit(True)))
+            asked = entries.join(small(keys), "key", "left_semi").join(marked, _LINE, "left").fillna(False, "open")
+        pairs = kept(_pairs(asked, low, high).distinct())
+        found = kept(_verified(docs, pairs))
+        matched = found if matched is None else matched.union(found)
+        unmatched = kept(pairs.select("x.*").distinct().join(found, _LINE, "left_anti"))
+        if unmatched.isEmpty():
+            return matched.distinct()
+        low, high = high, 8 * high
+
+
+def firsts(docs: DataFrame, frequent: int = FREQUENT, crowd: int = CROWD) -> DataFrame:
     """(doc_id, line) of the lines of `LEAST_WORDS` words or more that match no earlier line, lines counted from 0.
 
     Earlier means a smaller doc_id, or the same and a smaller line number.
@@ -294,23 +399,19 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     order = F.struct(*_LINE, "size", "map_a", "map_b", "keys")
     sets = stored(_keyed(docs, counts, frequent).groupBy("set_a", "set_b").agg(F.min(order).alias("set")).select("set.*"))
 
+    line = [*_LINE, "size", "map_a", "map_b"]
     key, place = F.shiftright("entry", 8), F.col("entry").bitwiseAND(FARTHEST).cast("int")
-    entries = sets.select(*_LINE, "size", "map_a", "map_b", F.explode("keys").alias("entry")).select(
-        *_LINE, "size", "map_a", "map_b", key.alias("key"), place.alias("place"))
-    # A line leaves with its first match.  In a group of near copies that is mostly among the first few it meets,
-    # so the many pairs of such a group are never formed; lines without a match go on to all others.
-    low, high, asked, matched = 0, PARTNERS, entries.withColumn("open", F.lit(True)), None
-    while True:
-        pairs = kept(_pairs(asked, low, high).distinct())
-        found = kept(_verified(docs, pairs))
-        matched = found if matched is None else matched.union(found)
-        unmatched = kept(pairs.select("x.*").distinct().join(found, _LINE, "left_anti").withColumn("open", F.lit(True)))
-        if unmatched.isEmpty():
-            break
-        keys = kept(entries.join(small(unmatched), _LINE, "left_semi").select("key").distinct())
-        asked = entries.join(small(keys), "key", "left_semi").join(small(unmatched), _LINE, "left").fillna(False, "open")
-        low, high = high, 8 * high
-    return sets.select(*_LINE).join(matched.distinct(), _LINE, "left_anti")
+    entries = sets.select(*line, F.explode("keys").alias("entry")).select(*line, place.alias("place"), key.alias("key"))
+    crowded = _crowded(entries, crowd)
+    if crowded.isEmpty():
+        matched = _matched(docs, entries)
+    else:
+        matched = kept(_matched(docs, _divided(entries, crowded, paired=False)))
+        members = kept(entries.join(small(crowded), "key", "left_semi").select(*line).distinct())
+        unmatched = kept(members.select(*_LINE).join(matched, _LINE, "left_anti"))
+        sized = stored(_sized(docs, members))
+        matched = matched.union(_matched(docs, _divided(sized, _crowded(sized, crowd), paired=True), unmatched))
+    return sets.select(*_LINE).join(matched, _LINE, "left_anti")
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ def test_exact_duplicates_equal_grouping_by_text(spark):
         assert found[i]["text_sha256"] == sha256((text or "").encode()).hexdigest()
 
 
-@pytest.mark.parametrize("frequent", [200, 3])
-def test_repeated_lines_equal_all_pairs(spark, frequent):
+@pytest.mark.parametrize("frequent, crowd", [(200, lines.CROWD), (3, lines.CROWD), (200, 5)])
+def test_repeated_lines_equal_all_pairs(spark, frequent, crowd):
     pick = random.Random(4)
     line = lambda: " ".join(f"w{pick.randrange(pick.choice([6, 10, 30]))}" for _ in range(pick.choice([1, 4, 5, 6, 9, 12, 20])))
     texts = ODD[:-1] + ["\n".join(line() for _ in range(pick.randint(0, 8))) for _ in range(150)]
@@ -93,7 +93,22 @@ def test_repeated_lines_equal_all_pairs(spark, frequent):
                 if not any(5 * len(words & e) >= 4 * len(words | e) for e in earlier):
                     firsts.add((i, j))
                 earlier.append(words)
-    assert {tuple(r) for r in lines.firsts(_docs(spark, texts), frequent).collect()} == firsts
+    assert {tuple(r) for r in lines.firsts(_docs(spark, texts), frequent, crowd).collect()} == firsts
+
+
+def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
+    largest = spark.sparkContext.accumulator(0)
+    pairs = lines._pairs
+
+    def watched(entries, low, high):
+        largest.add(max(0, (entries.groupBy("key").count().agg(F.max("count")).first()[0] or 0) - largest.value))
+        return pairs(entries, low, high)
+
+    monkeypatch.setattr(lines, "_pairs", watched)
+    page = F.concat(F.lit("Page "), F.col("id"), F.lit(" of the complete new product catalogue"))
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), page.alias("text"))
+    assert lines.firsts(docs).count() == 3_000
+    assert 0 < largest.value <= 1.2 * lines.CROWD
 
 
 def test_removing_lines_keeps_rows_columns_and_short_lines(spark):
