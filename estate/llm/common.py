@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate.operators.identity import assign_sequence
 from estate.session import ensure_checkpoint_dir, work_dir
 
 # Texts are processed in slices of about this many bytes, so memory follows the slice, not the batch.
@@ -35,6 +36,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, row): every row of `docs` as a struct, under a doc_id that no other row has.
+
+    Unique doc_ids stay as they are.  If some are NULL or repeated, all rows
+    are numbered in order of doc_id, NULL last, and stored with their numbers,
+    so every reader sees the same ones.
+    """
+    # in a struct no name of ours can clash with a column's
+    rows = docs.select(docs["doc_id"].alias("doc_id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    if rows.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("doc_id is null or rows > 1").isEmpty():
+        return rows
+    placed = rows.select("row", F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("row.text").alias("turn"),
+                         F.monotonically_increasing_id().alias("place"))
+    return assign_sequence(placed, ["missing", "doc_id", "turn", "place"], "number").select(F.col("number").alias("doc_id"), "row")
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """Fold of a document: crc32 of its id as text, modulo `folds` (NULL for a NULL id)."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

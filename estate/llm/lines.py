@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate.llm import words
-from estate.llm.common import kept, slices, stored
+from estate.llm.common import kept, numbered, slices, stored
 from estate.operators.lookup import small
 
 LEAST_WORDS = 5  # shorter lines, such as headings and brackets, are never removed
@@ -392,9 +392,10 @@ def _matched(docs: DataFrame, entries: DataFrame, unmatched: DataFrame | None =
 def firsts(docs: DataFrame, frequent: int = FREQUENT, crowd: int = CROWD) -> DataFrame:
     """(doc_id, line) of the lines of `LEAST_WORDS` words or more that match no earlier line, lines counted from 0.
 
-    Earlier means a smaller doc_id, or the same and a smaller line number.
+    Earlier means a smaller doc_id, or the same and a smaller line number.  Each
+    row must have a doc_id of its own.
     """
-    docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
+    docs = docs.select("doc_id", "text").filter("text is not null")
     counts = docs.sparkSession.sparkContext.broadcast(counted(docs))
     order = F.struct(*_LINE, "size", "map_a", "map_b", "keys")
     sets = stored(_keyed(docs, counts, frequent).groupBy("set_a", "set_b").agg(F.min(order).alias("set")).select("set.*"))
@@ -418,20 +419,20 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     """`docs` with all rows and columns, but without the lines of `text` that match an earlier line of the corpus.
 
     Lines of fewer than `LEAST_WORDS` words stay.  A text may end up empty.
-    Rows without text or doc_id stay as they are, and rows that share a doc_id
-    count as one document.
+    Rows without text stay as they are.  Rows that share a doc_id are documents
+    of their own, and those without one come last.
     """
-    stay = firsts(docs).groupBy("doc_id").agg(F.collect_set("line").alias("stay"))
-    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")  # no name of ours can clash with a column's
-    rows = docs.select(docs["doc_id"].alias("doc_id"), row).join(stay, "doc_id", "left")
+    rows = numbered(docs)
+    stay = firsts(rows.select("doc_id", "row.text")).groupBy("doc_id").agg(F.collect_set("line").alias("stay"))
+    rows = rows.join(stay, "doc_id", "left").select("row", "stay")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text if doc is None or text is None else "\n".join(
+            texts = [text if text is None else "\n".join(
                 line for i, line in enumerate(text.split("\n")) if i in lines or len(line.split()) < LEAST_WORDS)
-                for doc, text, lines in zip(batch.column("doc_id").to_pylist(), batch.column("row").field("text").to_pylist(),
-                                            map(frozenset, (x or () for x in batch.column("stay").to_pylist())))]
+                for text, lines in zip(batch.column("row").field("text").to_pylist(),
+                                       map(frozenset, (x or () for x in batch.column("stay").to_pylist())))]
             columns = dict(zip(names, batch.column("row").flatten()))
             yield pa.record_batch(list((columns | {"text": pa.array(texts, pa.string())}).values()), names=names)
 

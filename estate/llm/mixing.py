@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate.llm.common import attach, kept
+from estate.llm.common import attach, kept, numbered
 from estate.operators.identity import assign_sequence
 from estate.operators.running import running_sum
 
@@ -125,11 +125,8 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2
 
 
 def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2) -> DataFrame:
-    """`docs` with every row repeated as often as the mix takes it, all columns kept; see `mix`.
-
-    Rows that share a doc_id are repeated alike.
-    """
-    taken = mix(docs, weights, share, most).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    row = docs.select(docs["doc_id"].alias("doc_id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    repeated = row.join(taken, row["doc_id"].eqNullSafe(taken["doc_id"])).filter("copies > 0")
+    """`docs` with every row repeated as often as the mix takes it, all columns kept; see `mix`."""
+    rows = numbered(docs)
+    taken = mix(rows.select("doc_id", "row.text", "row.source"), weights, share, most).select("doc_id", "copies")
+    repeated = rows.join(taken.filter("copies > 0"), "doc_id")
     return repeated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

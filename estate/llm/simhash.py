@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate.llm.common import attach, kept, slices
+from estate.llm.common import attach, kept, numbered, slices
 from estate.operators.components import connected_components
 
 BITS = 64
@@ -108,9 +108,9 @@ def groups(docs: DataFrame, shingle: int = 3, distance: int = 2, key: str = "doc
 def representatives(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The rows of `docs` with the smallest doc_id of their component, all columns kept.
 
-    Of repeated rows with that doc_id one stays.  A row with a NULL doc_id
-    stays only if its component has no other.
+    Each component keeps one row, also where doc_ids are repeated.  A row with
+    a NULL doc_id stays only if its component has no other doc_id.
     """
-    found = groups(docs, shingle, distance)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = numbered(docs)
+    found = groups(rows.select("doc_id", "row.text"), shingle, distance)
+    return rows.join(found.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select("row.*")

@@ -9,7 +9,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from estate.llm import bpe, exact, language, lines, simhash, toxicity
+from estate.llm import bpe, exact, language, lines, mixing, simhash, toxicity
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, row string, score double"  # with names that the operators use too
@@ -118,6 +118,18 @@ def test_removing_lines_keeps_rows_columns_and_short_lines(spark):
     assert {i: r["text"] for i, r in _by_id(out).items()} == {0: "one two three four five\nend", 1: "end", 2: None, 3: ""}
 
 
+def test_rows_without_an_id_of_their_own_are_documents_too(spark):
+    texts = ["the cat sat on the mat", "rain falls mainly in spring here", "seven ships left port at dawn", "old maps show another coast line"]
+    ids = [None, None, 7, 7]
+    docs = spark.createDataFrame([(i, t, "s", "r", 0.5) for i, t in zip(ids, texts)], SCHEMA)
+    assert sorted(r["text"] for r in simhash.representatives(docs).collect()) == sorted(texts)
+    twice = docs.union(docs)
+    assert sorted(r["text"] for r in simhash.representatives(twice).collect()) == sorted(texts)
+    assert sorted(r["text"] for r in lines.deduplicated(twice).collect()) == [""] * 4 + sorted(texts)
+    planned = sum(r["copies"] for r in mixing.mix(docs, [1.0], share=0.5).collect())
+    assert mixing.mixed(docs, [1.0], share=0.5).count() == planned < 4
+
+
 def test_toxicity_generalizes_to_misspellings(spark):
     pick = random.Random(5)
     plain = lambda: " ".join("".join(pick.choice(["ka", "to", "mi", "re", "su"]) for _ in range(3)) for _ in range(40))
