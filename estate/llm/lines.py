@@ -43,7 +43,7 @@ from estate.llm import words
 from estate.llm.common import kept, numbered, slices, stored
 from estate.operators.lookup import small
 
-LEAST_WORDS = 5  # shorter lines, such as headings and brackets, are never removed
+LEAST_WORDS = 1  # only blank lines are never removed
 SIMILARITY = 0.8
 BLOCKS, BLOCK = 1 << 8, 1 << 16
 BUCKETS = BLOCKS * BLOCK  # words are counted by hash, so the counts have a fixed size; sharing a count only costs time
@@ -51,7 +51,7 @@ STEPS = 8  # counts are kept as logarithms, in one byte with so many steps for e
 FARTHEST = 255  # a key's place in its line is kept in one byte, too
 FREQUENT = 500  # a key expected in more lines gets another word
 PARTNERS = 4  # lines of a key that a line is compared with at first
-LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four
+LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four; smaller sets match only equal ones
 CROWD = 2_000  # a key with more lines is divided, so this bounds what is compared in one place
 CHOICES = 64  # keys of a line for each size of a match, if its first keys are crowded
 NEEDED_BITS = 1 << 23
@@ -390,7 +390,7 @@ def _matched(docs: DataFrame, entries: DataFrame, unmatched: DataFrame | None =
 
 
 def firsts(docs: DataFrame, frequent: int = FREQUENT, crowd: int = CROWD) -> DataFrame:
-    """(doc_id, line) of the lines of `LEAST_WORDS` words or more that match no earlier line, lines counted from 0.
+    """(doc_id, line) of the lines with words that match no earlier line, lines counted from 0.
 
     Earlier means a smaller doc_id, or the same and a smaller line number.  Each
     row must have a doc_id of its own.
@@ -418,7 +418,7 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT, crowd: int = CROWD) -> Dat
 def deduplicated(docs: DataFrame) -> DataFrame:
     """`docs` with all rows and columns, but without the lines of `text` that match an earlier line of the corpus.
 
-    Lines of fewer than `LEAST_WORDS` words stay.  A text may end up empty.
+    Blank lines stay.  A text may end up empty.
     Rows without text stay as they are.  Rows that share a doc_id are documents
     of their own, and those without one come last.
     """

@@ -111,11 +111,11 @@ def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
     assert 0 < largest.value <= 1.2 * lines.CROWD
 
 
-def test_removing_lines_keeps_rows_columns_and_short_lines(spark):
-    docs = _docs(spark, ["one two three four five\nend", "end\nONE two three four five", None, ""])
+def test_removing_lines_keeps_rows_columns_and_blank_lines(spark):
+    docs = _docs(spark, ["one two three four five\nend", "end\n \nONE two three four five\nEnd of it", None, ""])
     out = lines.deduplicated(docs)
     assert out.columns == docs.columns
-    assert {i: r["text"] for i, r in _by_id(out).items()} == {0: "one two three four five\nend", 1: "end", 2: None, 3: ""}
+    assert {i: r["text"] for i, r in _by_id(out).items()} == {0: "one two three four five\nend", 1: " \nEnd of it", 2: None, 3: ""}
 
 
 def test_rows_without_an_id_of_their_own_are_documents_too(spark):
