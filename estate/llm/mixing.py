@@ -6,8 +6,9 @@ entropy balancing takes those closest to the prior rates in relative entropy
 (weighted by size, so that long and short documents of a source keep their
 proportions).  These are the prior odds of each copy tilted by a common factor
 exp(v) per source.  The factors solve a convex dual problem, one variable per
-source, by Newton steps whose gradient and curvature Spark sums over all
-documents.  Rates are then rounded to whole copies.
+source, by Newton steps.  All documents have the same prior rate, which reduces
+the dual to one row per source, its size: every document of a source gets the
+rate target / source size.  Rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
