@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 Every language has a Bloom filter of the n-grams typical of it.  The filters
-are stored sliced: one bit mask of languages per filter position.  Looking up
+are stored sliced: for every 64 languages one bit mask per filter position.  Looking up
 an n-gram's positions and combining their masks with AND returns all languages
 that contain it at once.  A text's n-grams are counted per language, the hits
 that the filter gives by chance are taken off, and the language that contains
@@ -32,12 +32,12 @@ MAX_CHARS = 20_000
 LEAST_SHARE = 2e-6
 # ...and its share there is at least this fraction of its share in the language that uses it most.
 LEAST_FRACTION = 0.25
-MAX_LANGUAGES = 64
+MASK = 64  # languages in a mask
 
 
 class Filters(NamedTuple):
     languages: list[str]
-    masks: np.ndarray  # of each position: bit l is set if language l has it
+    masks: np.ndarray  # (mask, position) table: bit b of mask m is set if language 64 m + b has the position
     chance: np.ndarray  # share of absent n-grams that the filter of each language reports by mistake
 
 
@@ -67,12 +67,10 @@ def counted(docs: DataFrame) -> DataFrame:
 def fit(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_chars: int = MAX_CHARS) -> Filters:
     """Filters of the languages named in `lang`, from a sample of whole texts that is the same in every run.
 
-    Rows with a NULL text or lang are not used.  At most 64 languages fit into a mask.
+    Rows with a NULL text or lang are not used.
     """
     known = docs.select("text", "lang").filter(F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    totals = known.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    totals = known.groupBy("lang").count().orderBy("lang").collect()
     # by hash, so that sources and times are mixed; at most two in a thousand over the limit on average
     share = F.create_map(*[F.lit(x) for t in totals for x in (t["lang"], max_documents / t["count"])]) if totals else None
     sample = known if share is None else known.filter(
@@ -80,17 +78,18 @@ def fit(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_chars: int = MA
     grams = kept(counted(sample))
     sizes = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(sizes)
-    masks = np.zeros(POSITIONS, np.uint64)
+    masks = np.zeros((-(-len(languages) // MASK), POSITIONS), np.uint64)
     if languages:
         total = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
         rated = grams.withColumn("share", F.col("n") / total).filter(F.col("share") >= LEAST_SHARE)
         most = rated.groupBy("gram").agg(F.max("share").alias("most"))
         # at most 1 / LEAST_SHARE n-grams of a language can have that share, so the filters have a bounded size
-        typical = rated.join(most, "gram").filter(F.col("share") >= LEAST_FRACTION * F.col("most"))
-        for lang, rows in typical.select("lang", "gram").toPandas().groupby("lang"):
+        typical = kept(rated.join(most, "gram").filter(F.col("share") >= LEAST_FRACTION * F.col("most")).select("lang", "gram"))
+        for i, lang in enumerate(languages):  # one by one, so memory does not grow with their number
+            rows = typical.filter(F.col("lang") == lang).select("gram").toPandas()
             for at in _positions(rows["gram"].to_numpy(np.int64).view(np.uint64)):
-                masks[at] |= np.uint64(1 << languages.index(lang))
-    full = [float(np.mean((masks >> np.uint64(i)) & np.uint64(1))) for i in range(len(languages))]
+                masks[i // MASK, at] |= np.uint64(1 << i % MASK)
+    full = [float(np.mean((masks[i // MASK] >> np.uint64(i % MASK)) & np.uint64(1))) for i in range(len(languages))]
     return Filters(languages, masks, np.array(full) ** HASHES)
 
 
@@ -98,12 +97,12 @@ def shares(texts: pa.Array, filters: Filters) -> np.ndarray:
     """(text, language) table: estimated share of the text's n-grams that the language has, from 0 to 1."""
     split = words.split(texts)
     owner, hashes = words.ngrams(words.letters(split.distinct), SIZES)
-    masks = np.bitwise_and.reduce([filters.masks[at] for at in _positions(hashes)])
+    masks = np.bitwise_and.reduce([filters.masks[:, at] for at in _positions(hashes)])
     grams = np.bincount(owner, minlength=len(split.distinct))
     total = np.maximum(sums(grams[split.codes], split.starts), 1)
     out = np.zeros((len(texts), len(filters.languages)))
     for i, chance in enumerate(filters.chance):
-        hits = np.bincount(owner, (masks >> np.uint64(i)) & np.uint64(1), len(split.distinct)).astype(np.int64)
+        hits = np.bincount(owner, (masks[i // MASK] >> np.uint64(i % MASK)) & np.uint64(1), len(split.distinct)).astype(np.int64)
         out[:, i] = (sums(hits[split.codes], split.starts) / total - chance) / max(1 - chance, 1e-9)
     return np.clip(out, 0, 1)
 

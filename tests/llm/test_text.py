@@ -152,6 +152,16 @@ def test_languages_on_held_out_documents(spark):
     assert {r["lang_pred"] for r in odd.values()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    pick = random.Random(6)
+    # languages made up for the test, each with two letters of its own
+    texts = [" ".join("".join(pick.choice([chr(0x4E00 + 2 * i), chr(0x4E01 + 2 * i)]) for _ in range(4)) for _ in range(20))
+             for i in range(70)]
+    docs = _docs(spark, texts).withColumn("lang", F.format_string("l%02d", "doc_id"))
+    found = _by_id(language.identified(docs, language.fit(docs)))
+    assert [found[i]["lang_pred"] for i in range(70)] == [f"l{i:02d}" for i in range(70)]
+
+
 def test_empty_tables(spark):
     none = _docs(spark, []).withColumn("lang", F.lit("en"))
     model = toxicity.fit(none, spark.createDataFrame([], "doc_id long, toxic int"))
