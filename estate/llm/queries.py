@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate.llm import bpe, exact, language, lines, mixing, nearest, simhash, toxicity, urls, warc
+from estate.llm import bpe, exact, infill, language, lines, mixing, nearest, simhash, toxicity, urls, warc
 from estate.llm.common import fold, table
 from estate.session import work_dir
 
@@ -99,3 +99,8 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def infilled(spark: SparkSession, root: str) -> DataFrame:
+    """Half of the documents rearranged for fill-in-the-middle training, as digests of each output and of the text restored from it."""
+    return infill.digests(infill.pieces(table(spark, root, "documents", "doc_id", "text")))
