@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate.llm import bpe, exact, infill, language, lines, mixing, nearest, simhash, toxicity, urls, warc
+from estate.llm import bpe, exact, infill, language, lines, mixing, nearest, simhash, substrings, toxicity, urls, warc
 from estate.llm.common import fold, table
 from estate.session import work_dir
 
@@ -104,3 +104,10 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def infilled(spark: SparkSession, root: str) -> DataFrame:
     """Half of the documents rearranged for fill-in-the-middle training, as digests of each output and of the text restored from it."""
     return infill.digests(infill.pieces(table(spark, root, "documents", "doc_id", "text")))
+
+
+def without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without strings of 50 bytes that an earlier one holds: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    cut = substrings.without_repeats(table(spark, root, "documents", "doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
