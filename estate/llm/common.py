@@ -36,6 +36,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like `stored`, for a `df` that is needed only this once: the files of its shuffles are removed as soon as it is stored."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return stored(df)
+    finally:
+        conf.set(setting, usual)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """(doc_id, row): every row of `docs` as a struct, under a doc_id that no other row has.
 

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate.llm.common import numbered, slices, stored
+from estate.llm.common import numbered, slices, written
 from estate.llm.words import mix
 
 LENGTH = 50  # bytes of a string that counts as a repeat
@@ -232,12 +232,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ranked = (positions.withColumn("repeat", F.col("known") | (F.min("doc_id").over(same) < F.col("doc_id")))
               .withColumn("shared", (F.min("doc_id").over(group) < F.max("doc_id").over(group)) & (F.min("near").over(group) < F.max("near").over(group)))
               .filter("repeat or shared"))
-    ranked = stored(ranked.select("doc_id", "near", "repeat"))
+    ranked = written(ranked.select("doc_id", "near", "repeat"))
     going_on = ranked.filter("not repeat").withColumn("mask", F.lit(ALL))
     strings = _with_marks(texts, going_on, "inner").mapInArrow(
         _last_round, "gram long, string long, doc_id long, near long, start long, known boolean")
     equal = Window.partitionBy("gram", "string")
     late = strings.withColumn("repeat", F.col("known") | (F.min("doc_id").over(equal) < F.col("doc_id"))).filter("repeat")
-    marks = ranked.filter("repeat").select("doc_id", "near", F.lit(ALL).alias("mask")).unionByName(
-        late.select("doc_id", "near", F.expr("shiftleft(1L, cast(start as int))").alias("mask")))
+    late = written(late.select("doc_id", "near", F.expr("shiftleft(1L, cast(start as int))").alias("mask")))
+    marks = ranked.filter("repeat").select("doc_id", "near", F.lit(ALL).alias("mask")).unionByName(late)
     return _with_marks(texts, marks, "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
