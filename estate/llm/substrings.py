@@ -14,7 +14,8 @@ all its copies the same.  Around them, strings grow in both directions:
 1. GRAM bytes at the chosen position: unique ones drop out, with all strings around them;
 2. everything that strings of LENGTH bytes through it can reach: if an earlier
    document holds that too, all of them are repeats and settled;
-3. the strings of LENGTH bytes themselves, for positions where the larger surroundings differ.
+3. where those larger surroundings differ, what each few neighbouring strings have in common;
+4. the strings of LENGTH bytes themselves, where that stands in several documents.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ GRAM = 20  # bytes of the first round
 REACH = LENGTH - GRAM  # a string through a chosen position starts at most so far before it
 SEGMENT = 1 << 20  # long texts are hashed in segments of this size
 MARGIN = 2 * LENGTH  # bytes that a segment looks beyond its ends
+NEIGHBOURS = 8  # starts of strings that the third round takes together
 ALL = (1 << REACH + 1) - 1  # mask of all starts of strings through a position
 _TABLE = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -95,14 +97,20 @@ class Chosen:
     def rank(self, at: np.ndarray, length: int) -> np.ndarray:
         return mix(self._hash(at, at + length))
 
-    def strings(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(position, start, rank) of the strings of LENGTH bytes through the chosen positions `which`, starts counted from 0 to REACH."""
-        found = []
-        for start in range(REACH + 1):
-            at = self.at[which] - REACH + start
-            ok = (at >= self.low[which]) & (at + LENGTH <= self.high[which])
-            ok[ok] = self.least[at[ok]] == self.gram[which[ok]]
-            found.append((which[ok], np.full(ok.sum(), start), self.rank(at[ok], LENGTH)))
+    def strings(self, masks: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(position, start, rank) of what each `width` neighbouring strings of LENGTH bytes through a position have in common.
+
+        Bit i of a position's mask says that the string which starts REACH - i bytes before it is still open.
+        """
+        found, which = [], np.flatnonzero(masks)
+        for start in range(0, REACH + 1, width):
+            last, there = min(start + width - 1, REACH), np.zeros(len(which), bool)
+            for i in range(start, last + 1):
+                at = self.at[which] - REACH + i
+                ok = (masks[which] >> i & 1 > 0) & (at >= self.low[which]) & (at + LENGTH <= self.high[which])
+                ok[ok] = self.least[at[ok]] == self.gram[which[ok]]
+                there |= ok
+            found.append((which[there], np.full(there.sum(), start), self.rank(self.at[which[there]] - REACH + last, LENGTH - last + start)))
         return tuple(np.concatenate(c) for c in zip(*found))
 
 
@@ -126,10 +134,11 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return pc.fill_null(batch.column("text").cast(pa.binary()), b"").to_pylist()
 
 
-def _reduced(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+def _reduced(columns: list[np.ndarray], names: list[str], partners: bool = False) -> pa.RecordBatch:
     """Rows (a, b, doc, ...) whose pair (a, b) also stands in a smaller doc of the batch marked `known` and moved to a pair of their own.
 
-    So a string that very many documents share sends one row per batch to its group.
+    So a string that very many documents share sends one row per batch to its
+    group.  With `partners`, that row is marked as well.
     """
     a, b, doc, *rest = columns
     order = np.lexsort((doc, b, a))
@@ -141,6 +150,8 @@ def _reduced(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
     again = np.zeros(len(a), bool)  # of equal pairs in one document, one is enough, unless more columns tell them apart
     again[1:] = ~new[1:] & (doc[1:] == doc[:-1]) & np.logical_and.reduce([np.ones(max(len(a) - 1, 0), bool), *(c[1:] == c[:-1] for c in rest)])
     a = np.where(known, mix(doc.astype(np.uint64) + b), a)
+    if partners and len(a):
+        known = np.logical_or.reduceat(known, np.flatnonzero(new))[np.cumsum(new) - 1]
     return pa.record_batch([pa.array(c[~again].view(np.int64) if c.dtype == np.uint64 else c[~again]) for c in (a, b, doc, *rest, known)], names=names)
 
 
@@ -171,14 +182,20 @@ def _masks(batch: pa.RecordBatch, found: Chosen) -> np.ndarray:
     return out
 
 
-def _last_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        docs, found = batch.column("doc_id").to_numpy(), []
-        for c in chosen(_texts(batch)):
-            which, start, rank = c.strings(np.flatnonzero(_masks(batch, c)))
-            found.append((c.gram[which], rank, docs[c.text[which]], c.near[which], start))
-        if found:
-            yield _reduced([np.concatenate(c) for c in zip(*found)], ["gram", "string", "doc_id", "near", "start", "known"])
+def _strings(docs: DataFrame, marks: DataFrame, width: int) -> DataFrame:
+    """What each `width` neighbouring strings that `marks` leaves open have in common, ranked: gram, string, doc_id, near, start, known."""
+    names = ["gram", "string", "doc_id", "near", "start", "known"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            ids, found = batch.column("doc_id").to_numpy(), []
+            for c in chosen(_texts(batch)):
+                which, start, rank = c.strings(_masks(batch, c), width)
+                found.append((c.gram[which], rank, ids[c.text[which]], c.near[which], start))
+            if found:
+                yield _reduced([np.concatenate(c) for c in zip(*found)], names, partners=width > 1)
+
+    return _with_marks(docs, marks, "inner").mapInArrow(run, "gram long, string long, doc_id long, near long, start long, known boolean")
 
 
 def _spans(starts: np.ndarray) -> np.ndarray:
@@ -233,11 +250,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
               .withColumn("shared", (F.min("doc_id").over(group) < F.max("doc_id").over(group)) & (F.min("near").over(group) < F.max("near").over(group)))
               .filter("repeat or shared"))
     ranked = written(ranked.select("doc_id", "near", "repeat"))
-    going_on = ranked.filter("not repeat").withColumn("mask", F.lit(ALL))
-    strings = _with_marks(texts, going_on, "inner").mapInArrow(
-        _last_round, "gram long, string long, doc_id long, near long, start long, known boolean")
-    equal = Window.partitionBy("gram", "string")
-    late = strings.withColumn("repeat", F.col("known") | (F.min("doc_id").over(equal) < F.col("doc_id"))).filter("repeat")
+    equal, first, last = Window.partitionBy("gram", "string"), F.min("doc_id"), F.max("doc_id")
+    going_on = _strings(texts, ranked.filter("not repeat").withColumn("mask", F.lit(ALL)), NEIGHBOURS)
+    going_on = going_on.withColumn("shared", F.col("known") | (first.over(equal) < last.over(equal))).filter("shared")
+    going_on = written(going_on.select("doc_id", "near", F.expr(f"shiftleft({(1 << NEIGHBOURS) - 1}L, cast(start as int)) & {ALL}L").alias("mask")))
+    late = _strings(texts, going_on, 1).withColumn("repeat", F.col("known") | (first.over(equal) < F.col("doc_id"))).filter("repeat")
     late = written(late.select("doc_id", "near", F.expr("shiftleft(1L, cast(start as int))").alias("mask")))
     marks = ranked.filter("repeat").select("doc_id", "near", F.lit(ALL).alias("mask")).unionByName(late)
     return _with_marks(texts, marks, "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
