@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from estate.functions import protect
 from estate.model import SPECS
-from estate.plans import billing, checks, community, facilities, loading
+from estate.plans import billing, checks, community, facilities, loading, payments, residents, rooms
 from estate.session import work_dir
 from estate.sources import read_tables
 
@@ -129,6 +129,29 @@ def scan_apartments(spark, root):
     return read_table(spark, root, "apartment")
 
 
+# ------------------------------------------------------------ payments
+
+DUE_DAYS = 30
+NOTICE_DATE = dt.date(2025, 10, 1)
+
+
+def reconcile_payments(spark, root, out=None):
+    return payments.reconcile_payments(_t(spark, root, "monthly_bill", "service", "payment"), out or work_dir(spark, "reconcile_payments"))
+
+
+def overdue_payments(spark, root, as_of=AS_OF, days=DUE_DAYS):
+    return payments.overdue_payments(_t(spark, root, "apartment", "monthly_bill", "service", "payment"), as_of, days)
+
+
+def resident_notifications(spark, root, out=None, as_of=NOTICE_DATE, days=DUE_DAYS):
+    t = _t(spark, root, "person", "event_attendee", "community_event", "apartment", "monthly_bill", "service", "payment")
+    return payments.resident_notifications(t, as_of, days, out or work_dir(spark, "resident_notifications"))
+
+
+def late_payment_risk(spark, root, month=AS_OF, days=DUE_DAYS):
+    return payments.late_payment_risk(_t(spark, root, "monthly_bill", "service", "payment", "apartment"), month, days)
+
+
 # ------------------------------------------------------------ community
 
 def event_attendance(spark, root):
@@ -184,6 +207,12 @@ def attendance_communities(spark, root):
     return community.attendance_communities(_t(spark, root, "event_attendee", "person", "community_event"))
 
 
+def merge_duplicate_residents(spark, root, out=None, ring=None, cipher_key_id=CIPHER_KEY_ID, token_key_id=TOKEN_KEY_ID):
+    t = _t(spark, root, "person", "community_event", "event_attendee", "guest", "room_booking")
+    return residents.merge_duplicate_residents(t, ring or demo_keyring(spark), cipher_key_id, token_key_id,
+                                               out or work_dir(spark, "merge_duplicate_residents"))
+
+
 # ------------------------------------------------------------ facilities
 
 def building_overview(spark, root):
@@ -211,6 +240,14 @@ def room_schedule_audit(spark, root):
     return facilities.room_schedule_audit(_t(spark, root, "recreation_room"))
 
 
+def room_booking_conflicts(spark, root):
+    return rooms.room_booking_conflicts(_t(spark, root, "room_booking", "recreation_room"))
+
+
+def confirm_room_bookings(spark, root):
+    return rooms.confirm_room_bookings(_t(spark, root, "room_booking", "recreation_room", "person"))
+
+
 # ------------------------------------------------------------ rules
 
 def check_not_null(spark, root):

@@ -122,6 +122,18 @@ SPECS: dict[str, TableSpec] = {
     ]
 }
 
+# Logs of other systems, read beside the loaded tables: bank payments and requests for recreation rooms.
+LOG_SPECS: dict[str, TableSpec] = {
+    s.name: s
+    for s in [
+        _spec("payment", _schema(("payment_id", L), ("bill_id", L), ("paid_at", TS), ("amount", MONEY)), ["payment_id"],
+              references=[("bill_id", "monthly_bill", "bill_id")]),
+        _spec("room_booking",
+              _schema(("booking_id", L), ("room_no", S), ("person_id", L), ("start_at", TS), ("end_at", TS), ("requested_at", TS)),
+              ["booking_id"], references=[("room_no", "recreation_room", "room_no"), ("person_id", "person", "person_id")]),
+    ]
+}
+
 TABLES: tuple[str, ...] = tuple(SPECS)
 
 

@@ -1,4 +1,4 @@
-"""Running sums per group, computed without funnelling a group into one task.
+"""Running sums and maxima per group, computed without funnelling a group into one task.
 
 A plain `sum().over(Window.partitionBy(g).orderBy(o))` sorts each group in a
 single task, so one busy group (a building manager's apartment billed for
@@ -49,3 +49,22 @@ def running_sum(df: DataFrame, value: str, by: Sequence[str], order: Sequence[st
     total = F.when(F.col("_loc").isNull() & F.col("_off").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_loc"), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0)))
     return joined.select(*[local[c] for c in df.columns], total.alias(name))
+
+
+def running_max(df: DataFrame, value: str, by: Sequence[str], order: Sequence[str], name: str, current: bool = True) -> DataFrame:
+    """`df` with column `name`: the largest `value` of the same `by` group up to this row, itself included only if `current`.
+
+    Rows are taken in ascending `order`, as in `running_sum`; NULL where there is no value yet.
+    """
+    by, order = list(by), list(order)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(_partitions(df), *[F.col(c).asc_nulls_first() for c in [*by, *order]])
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
+    rows = Window.partitionBy("_pid", *by).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = ranged.withColumn("_loc", F.max(value).over(rows.rowsBetween(Window.unboundedPreceding, 0 if current else -1)))
+    blocks = ranged.groupBy("_pid", *by).agg(F.max(value).alias("_blk"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_off", F.max("_blk").over(earlier))
+    joined = local.join(blocks.select("_pid", *by, "_off"), on=_null_safe(local, blocks, ["_pid", *by]))
+    return joined.select(*[local[c] for c in df.columns], F.greatest("_loc", "_off").alias(name))

@@ -54,3 +54,25 @@ def read_output(spark: SparkSession, root: str, name: str, version: str | None =
     if version is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
     return spark.read.parquet(f"{version_path(root, version)}/{name}")
+
+
+def append(spark: SparkSession, root: str, rows: dict[str, DataFrame]) -> str:
+    """Add rows to several stored tables in one commit and return its version.
+
+    Readers of `appended` see either all of the new rows or none, and what a
+    stopped run leaves behind is never read.
+    """
+    version = new_version()
+    for name, df in rows.items():
+        df.write.parquet(f"{version_path(root, version)}/{name}")
+    commit(spark, root, version, list(rows))
+    return version
+
+
+def appended(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All rows of table `name` that commits under `root` have added; None before the first."""
+    if latest_version(spark, root, name) is None:
+        return None
+    log = spark.read.schema("version string, outputs array<string>").json(f"{root.rstrip('/')}/_commits")
+    versions = [r["version"] for r in log.filter(F.array_contains("outputs", name)).select("version").collect()]
+    return spark.read.parquet(*[f"{version_path(root, v)}/{name}" for v in sorted(versions)])

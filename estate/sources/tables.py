@@ -13,30 +13,16 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from estate.model import SPECS
+from estate.model import LOG_SPECS, SPECS
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet rows below `path`, or None if nothing has been written there.
-
-    Any other failure to read, such as a storage outage, is raised: taking it
-    for an empty table would let repeated rows in.
-    """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table `name` under folder `root` with its declared schema."""
-    return spark.read.schema(SPECS[name].schema).parquet(table_path(root, name))
+    return spark.read.schema((SPECS | LOG_SPECS)[name].schema).parquet(table_path(root, name))
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
-from estate.model import SPECS
+from estate.model import LOG_SPECS, SPECS
 
 
 def data_dir() -> str:
@@ -36,7 +36,7 @@ def scratch():
 def duck(root: str):
     import duckdb
     con = duckdb.connect()
-    for name in SPECS:
+    for name in SPECS | LOG_SPECS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
