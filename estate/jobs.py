@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from estate.functions import protect
 from estate.model import SPECS
-from estate.plans import billing, checks, community, facilities, loading, payments, residents, rooms
+from estate.plans import billing, checks, community, deliveries, facilities, loading, payments, residents, rooms
 from estate.session import work_dir
 from estate.sources import read_tables
 
@@ -313,6 +313,14 @@ def load_dataset(spark, root, out=None, as_of=AS_OF, ring=None, cipher_key_id=CI
     return summary
 
 
+BILLING_MONTH = dt.date(2026, 1, 1)
+
+
+def monthly_billing_run(spark, root, out=None, month=BILLING_MONTH):
+    return deliveries.monthly_billing_run(_t(spark, root, "monthly_bill", "apartment", "service", "contractor"), month,
+                                          out or work_dir(spark, "monthly_billing_run"))
+
+
 def delete_services(spark, root, out=None):
     return loading.delete_services(_t(spark, root, "service", "monthly_bill"), F.col("cost") >= DELETE_MIN_COST,
                                    out or work_dir(spark, "delete_services"))

@@ -30,7 +30,6 @@ from estate.plans.checks import contract_reasons
 from estate.plans.common import Tables
 from estate.session import ensure_checkpoint_dir, side_by_side
 from estate.sources import snapshots
-from estate.sources.tables import read_if_written
 
 
 class ValidationError(ValueError):
@@ -112,24 +111,23 @@ def append_bills(batch: DataFrame, t: Tables, as_of: dt.date, store: str, mode:
     """Validate `batch` and append it to the bill table under `store`.
 
     mode 'raise': any rejected bill raises `ValidationError` and nothing is
-    appended.  mode 'quarantine': accepted bills are appended to
-    `<store>/monthly_bill` and rejected ones, with their rule, to
-    `<store>/quarantine`.  Returns one row per distinct bill of the batch.
+    appended.  mode 'quarantine': accepted bills are added to table
+    `monthly_bill` under `store` and rejected ones, with their rule, to
+    `quarantine`, both in one commit, so a run that was stopped can simply be
+    repeated.  Returns one row per distinct bill of the batch.
     """
     if mode not in ("raise", "quarantine"):
         raise ValueError(f"unknown mode {mode!r}")
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    stored = read_if_written(spark, f"{store}/monthly_bill")
+    stored = snapshots.read_if_stored(spark, store, "monthly_bill")
     checked = validate_bills(batch, t, as_of, stored).checkpoint()
     if mode == "raise" and not checked.filter(~F.col("accepted")).isEmpty():
         raise ValidationError("batch holds rejected bills; nothing appended")
     cols = SPECS["monthly_bill"].columns
-    checked.filter("accepted").select(*cols).write.mode("append").parquet(f"{store}/monthly_bill")
-    (checked.filter(~F.col("accepted"))
-     .select(F.lit("monthly_bill").alias("table_name"), F.col("bill_id").cast("string").alias("row_key"), "rule",
-             *cols)
-     .write.mode("append").parquet(f"{store}/quarantine"))
+    rejected = checked.filter(~F.col("accepted")).select(
+        F.lit("monthly_bill").alias("table_name"), F.col("bill_id").cast("string").alias("row_key"), "rule", *cols)
+    snapshots.append(spark, store, {"monthly_bill": checked.filter("accepted").select(*cols), "quarantine": rejected})
     return checked.select("bill_id", "bill_date", "apartment_no", "service_id", "accepted", "rule")
 
 
@@ -191,29 +189,27 @@ def validate_people(raw: DataFrame, apartments: DataFrame, ring: DataFrame, ciph
 
 def ingest_people(raw: DataFrame, apartments: DataFrame, ring: DataFrame, cipher_key_id: str, token_key_id: str,
                   store: str) -> DataFrame:
-    """Register residents: encrypt and tokenize SSNs, validate, append accepted people to `<store>/person`.
+    """Register residents: encrypt and tokenize SSNs, validate, add accepted people to table `person` under `store`.
 
-    Rejected submissions go to `<store>/quarantine` with their rule.  No
+    Rejected submissions go to `quarantine` with their rule in the same commit.  No
     plaintext SSN is written anywhere, including checkpoints.
     """
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
-    stored = read_if_written(spark, f"{store}/person")
+    stored = snapshots.read_if_stored(spark, store, "person")
     checked = validate_people(raw, apartments, ring, cipher_key_id, token_key_id, stored).checkpoint()
-    stored_cols = ["person_id", "ssn_cipher", "ssn_token", "person_name", "phone", "apartment_no"]
-    checked.filter("accepted").select(*stored_cols).write.mode("append").parquet(f"{store}/person")
-    (checked.filter(~F.col("accepted"))
-     .select(F.lit("person").alias("table_name"), F.col("person_id").cast("string").alias("row_key"), "rule",
-             *stored_cols)
-     .write.mode("append").parquet(f"{store}/quarantine"))
+    cols = stored_columns("person")
+    rejected = checked.filter(~F.col("accepted")).select(
+        F.lit("person").alias("table_name"), F.col("person_id").cast("string").alias("row_key"), "rule", *cols)
+    snapshots.append(spark, store, {"person": checked.filter("accepted").select(*cols), "quarantine": rejected})
     return checked
 
 
 # ---------------------------------------------------------------- whole dataset
 
-def _check_table(name: str, raw: DataFrame, accepted: dict[str, DataFrame], as_of: dt.date, t_raw: Tables,
-                 ring: DataFrame, cipher_key_id: str, token_key_id: str) -> DataFrame:
-    """Distinct rows of `raw` with `_copies` and `rule` (NULL when accepted)."""
+def check_table(name: str, raw: DataFrame, accepted: dict[str, DataFrame], as_of: dt.date, t_raw: Tables,
+                ring: DataFrame | None = None, cipher_key_id: str = "", token_key_id: str = "") -> DataFrame:
+    """Distinct rows of `raw` with `_copies` and `rule` (NULL when accepted); the keys are needed for persons only."""
     spec = SPECS[name]
     rows = raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
     rows = with_repeated_key_flag(rows, list(spec.key), "_pk")
@@ -264,7 +260,7 @@ def _load_table(name: str, t: Tables, accepted: dict[str, DataFrame], base: str,
                 cipher_key_id: str, token_key_id: str) -> tuple[DataFrame, tuple[str, int, int, int, int]]:
     spark = t[name].sparkSession
     staged = f"{base}/_checked/{name}"
-    _check_table(name, t[name], accepted, as_of, t, ring, cipher_key_id, token_key_id).write.parquet(staged)
+    check_table(name, t[name], accepted, as_of, t, ring, cipher_key_id, token_key_id).write.parquet(staged)
     checked = spark.read.parquet(staged)
     checked.filter(F.col("rule").isNull()).select(*stored_columns(name)).write.parquet(f"{base}/{name}")
     (checked.filter(F.col("rule").isNotNull())

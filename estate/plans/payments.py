@@ -87,7 +87,7 @@ def resident_notifications(t: Tables, as_of: dt.date, days: int, store: str) ->
     spark = t["person"].sparkSession
     ensure_checkpoint_dir(spark)
     notices = resident_notices(t, as_of, days).checkpoint()
-    sent = snapshots.appended(spark, store, "outbox")
+    sent = snapshots.read_if_stored(spark, store, "outbox")
     new = notices if sent is None else notices.join(sent, ["person_id", "kind", "subject"], "left_anti")
     snapshots.append(spark, store, {"outbox": new})
     return notices

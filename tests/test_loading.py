@@ -124,7 +124,7 @@ def test_append_bills_raise_mode_writes_nothing(spark):
     store = tempfile.mkdtemp(prefix="estate-append-")
     with pytest.raises(loading.ValidationError):
         loading.append_bills(t["monthly_bill"], t, jobs.AS_OF, store, mode="raise")
-    assert read_if_written(spark, f"{store}/monthly_bill") is None
+    assert snapshots.read_if_stored(spark, store, "monthly_bill") is None
 
 
 def test_append_bills_quarantine_then_reappend_rejects_stored_ids(spark):
@@ -133,8 +133,8 @@ def test_append_bills_quarantine_then_reappend_rejects_stored_ids(spark):
     store = tempfile.mkdtemp(prefix="estate-append-")
     first = loading.append_bills(t["monthly_bill"], t, jobs.AS_OF, store, mode="quarantine")
     n_ok = first.filter("accepted").count()
-    assert spark.read.parquet(f"{store}/monthly_bill").count() == n_ok
-    assert spark.read.parquet(f"{store}/quarantine").count() == first.count() - n_ok
+    assert snapshots.read_output(spark, store, "monthly_bill").count() == n_ok
+    assert snapshots.read_output(spark, store, "quarantine").count() == first.count() - n_ok
     again = loading.append_bills(t["monthly_bill"], t, jobs.AS_OF, store, mode="quarantine")
     assert again.filter("accepted").count() == 0
     assert again.filter("rule = 'primary_key'").count() == n_ok
@@ -146,7 +146,7 @@ def test_valid_batch_appends_in_raise_mode(spark):
     ok = loading.validate_bills(t["monthly_bill"], t, jobs.AS_OF).filter("accepted").drop("accepted", "rule")
     store = tempfile.mkdtemp(prefix="estate-append-")
     loading.append_bills(ok, t, jobs.AS_OF, store, mode="raise")
-    assert spark.read.parquet(f"{store}/monthly_bill").count() == ok.count()
+    assert snapshots.read_output(spark, store, "monthly_bill").count() == ok.count()
 
 
 def test_delete_services_never_deletes_referenced_ones(spark):

@@ -27,20 +27,20 @@ def test_a_rerun_adds_no_notice_and_a_later_run_only_new_ones(spark, scratch):
     root, out = f"{data_dir()}/sf0.001", f"{scratch}/outbox"
     first = jobs.resident_notifications(spark, root, out)
     assert jobs.resident_notifications(spark, root, out).count() == first.count() > 0
-    assert spark_rows(snapshots.appended(spark, out, "outbox")) == spark_rows(first)
+    assert spark_rows(snapshots.read_if_stored(spark, out, "outbox")) == spark_rows(first)
     jobs.resident_notifications(spark, root, out, as_of=dt.date(2025, 8, 1))
-    keys = snapshots.appended(spark, out, "outbox").groupBy("person_id", "kind", "subject").count()
+    keys = snapshots.read_if_stored(spark, out, "outbox").groupBy("person_id", "kind", "subject").count()
     assert keys.filter("count > 1").isEmpty() and keys.count() > first.count()
 
 
 def test_rows_of_an_unfinished_append_are_never_read(spark, scratch):
     out = f"{scratch}/unfinished"
-    assert snapshots.appended(spark, out, "a") is None
+    assert snapshots.read_if_stored(spark, out, "a") is None
     snapshots.append(spark, out, {"a": spark.range(3), "b": spark.range(1)})
     spark.range(9).write.parquet(f"{snapshots.version_path(out, snapshots.new_version())}/a")
     snapshots.append(spark, out, {"a": spark.range(3, 5)})
-    assert spark_rows(snapshots.appended(spark, out, "a")) == [(i,) for i in range(5)]
-    assert snapshots.appended(spark, out, "b").count() == 1
+    assert spark_rows(snapshots.read_if_stored(spark, out, "a")) == [(i,) for i in range(5)]
+    assert snapshots.read_if_stored(spark, out, "b").count() == 1
 
 
 def test_risk_beats_a_constant_forecast(spark):

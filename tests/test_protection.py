@@ -12,6 +12,7 @@ from estate import jobs
 from estate.functions import protect
 from estate.plans import checks, loading
 from estate.sources import read_tables
+from estate.sources.snapshots import read_output
 from tests.conftest import data_dir
 
 # Keys made up for the tests.
@@ -137,7 +138,7 @@ def test_ingest_people_rules_and_storage(spark):
             want = "unique_ssn" if first[tok] < pid else None
         assert rows[pid].rule == want, pid
         assert rows[pid].accepted == (want is None)
-    stored = spark.read.parquet(f"{store}/person")
+    stored = read_output(spark, store, "person")
     assert "ssn" not in stored.columns
     assert stored.count() == sum(1 for r in rows.values() if r.accepted)
     back = stored.select("person_id", protect.decrypt("ssn_cipher", ring, jobs.CIPHER_KEY_ID).alias("ssn")).collect()
