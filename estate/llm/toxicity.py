@@ -33,7 +33,7 @@ DECAY = 1e-4
 SCALE = 100.0  # a text's mean is small where few of its words matter; this keeps steps on the vectors even
 POWER = 0.5  # a word that a text repeats n times weighs n ** POWER
 # The training sample: at most this many labelled texts, of at most this many characters each.
-MAX_DOCUMENTS = 3_000
+MAX_DOCUMENTS = 4_000
 MAX_CHARS = 20_000
 
 
@@ -143,12 +143,15 @@ def probabilities(texts: pa.Array, model: Model) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, max_chars: int = MAX_CHARS) -> Model:
     """A model of `labels` (doc_id, toxic), trained on at most `max_documents` whole texts of up to `max_chars` characters.
 
-    The sample is the same in every run.  Rows with a NULL text or label are
-    not used.
+    The sample is the same in every run: it is drawn by doc_id, before any
+    text is moved.  Rows with a NULL text or label are not used, and a doc_id
+    with both labels counts as toxic.
     """
-    known = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    sample = (docs.select("doc_id", "text").join(known, "doc_id").filter(F.length("text") <= max_chars)
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_documents).toPandas())
+    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    short = docs.filter(F.length("text") <= max_chars)
+    chosen = short.select("doc_id").join(known, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    # at most `max_documents` ids, so they can be broadcast
+    sample = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
     return train(sample["text"].tolist(), sample["toxic"].astype(int).tolist())
 
 
