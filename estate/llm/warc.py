@@ -13,12 +13,16 @@ that it reaches are records.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estate.llm.common import attach, kept
+from estate.llm.common import kept
+from estate.operators.lookup import small
 
 VERSION, END = "WARC/1.", "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -45,8 +49,10 @@ def write(pages: DataFrame, path: str, least: int = 0) -> None:
     """
     payload = F.coalesce(pages["html"], F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("content", F.sha2("payload", 256))
-    firsts = kept(rows.groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("rows")))
-    rows = attach(rows, firsts, "content", "rows")
+    firsts = rows.groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("rows")).filter("rows > 1")
+    # only contents that repeat are looked up, so payloads stay where they are unless very many of those do
+    firsts = small(kept(firsts.select("content", "first", F.lit(True).alias("repeats"))))
+    rows = rows.join(firsts, "content", "left").withColumn("first", F.when(F.col("repeats"), F.col("first")).otherwise(F.col("page_id")))
     revisit = (_size(F.col("payload")) >= least) & ~F.col("page_id").eqNullSafe(F.col("first"))
 
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -64,6 +70,18 @@ def write(pages: DataFrame, path: str, least: int = 0) -> None:
     rows.select(record.alias("value")).write.option("lineSep", END).text(path)
 
 
+@contextmanager
+def _same_splits(spark: SparkSession) -> Iterator[None]:
+    """Files read inside are split alike each time, even if executors come or go in between."""
+    setting = "spark.sql.files.minPartitionNum"
+    usual = spark.conf.get(setting, None)
+    spark.conf.set(setting, usual or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if usual is None else spark.conf.set(setting, usual)
+
+
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     """What stands between the places where a record may begin, numbered in file order within its block."""
     found = spark.read.option("lineSep", END + VERSION).text(path)
@@ -177,14 +195,18 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     Size and SHA-1 digest are computed from the payload that was read; of a
     revisit they are those that its headers state for the full payload.
     """
-    segments = _segments(spark, path)
-    places = kept(_located(kept(_candidates(segments))))
-    records = kept(_records(places.filter("next is not null")))
-    broken = records.filter("not whole")
-    if not broken.isEmpty():
-        whole = _joined(segments, places, broken)
-        records = records.filter("whole").unionByName(
-            broken.drop("payload_bytes", "payload_digest").join(whole, ["file", "start"]))
+    with _same_splits(spark):
+        segments = _segments(spark, path)
+        places = kept(_located(kept(_candidates(segments))))
+        records = kept(_records(places.filter("next is not null")))
+        broken = records.filter("not whole")
+        cut = broken.count()
+        if cut:
+            whole = kept(_joined(segments, places, broken))
+            if whole.count() != cut:
+                raise RuntimeError(f"archives below {path} changed while they were read")
+            records = records.filter("whole").unionByName(
+                broken.drop("payload_bytes", "payload_digest").join(whole, ["file", "start"]))
     revisit = F.col("record_type") == "revisit"
     return records.select(
         "file", "start", "record_id", "record_type", "refers_to", "url",

@@ -26,20 +26,33 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), [1.0]).count() == 0
 
 
-def test_archives_round_trip_with_records_inside_payloads(spark, scratch):
+@pytest.mark.parametrize("cores", [None, 64])
+def test_archives_round_trip_with_records_inside_payloads(spark, scratch, monkeypatch, cores):
+    find_records = warc._records
+
+    def with_more_cores(candidates):
+        # executors that join after the first pass over the files
+        if cores:
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        return find_records(candidates)
+
+    monkeypatch.setattr(warc, "_records", with_more_cores)
     # a page that holds what looks like archive records, made up for the test
     fake = ("x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:7>\r\nContent-Length: 5\r\n\r\nhello"
             "\r\n\r\nWARC/1.0\r\nContent-Length: 99999\r\n\r\nab\r\n\r\nWARC/1.é")
     payloads = [fake, fake, None, "", "é" * 50, fake + "z", "b\r\n\r\n", "\r\n\r\nWARC/1."] * 5
     pages = spark.createDataFrame([(i, f"http://é/{i}\r\n", p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
     usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # many blocks in each file
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000" if not cores else "100m")  # many blocks in each file, by size or by cores
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        warc.write(pages.coalesce(2), f"{scratch}/archive")
-        found = {r["id"]: r for r in warc.read(spark, f"{scratch}/archive").select(
+        warc.write(pages.coalesce(2), f"{scratch}/archive-{cores}")
+        found = {r["id"]: r for r in warc.read(spark, f"{scratch}/archive-{cores}").select(
             "*", warc.page_id("record_id").alias("id"), warc.page_id("refers_to").alias("first")).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
     assert len(found) == len(payloads)
     for i, payload in enumerate(payloads):
         data, first = (payload or "").encode(), min(j for j, p in enumerate(payloads) if (p or "") == (payload or ""))
@@ -79,3 +92,8 @@ def test_search_equals_all_products(spark, monkeypatch):
     for q, best in found.items():
         assert best == sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:7]
     assert nearest.top(rows.limit(0), rows.limit(0).withColumnRenamed("vec_id", "query_id"), 7).count() == 0
+
+
+def test_no_pages_give_no_records(spark, scratch):
+    warc.write(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/no-pages")
+    assert warc.read(spark, f"{scratch}/no-pages").count() == 0
