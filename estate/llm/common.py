@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +37,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Like `stored`, for a `df` that is needed only this once: the files of its shuffles are removed as soon as it is stored."""
-    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    usual = conf.get(setting)
-    conf.set(setting, "true")
+@contextmanager
+def tidy(spark: SparkSession) -> Iterator[None]:
+    """Files of shuffles are removed as soon as the query that made them ends, for steps that store what they need."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
-        return stored(df)
+        yield
     finally:
-        conf.set(setting, usual)
+        spark.conf.set(setting, usual)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like `stored`, for a `df` that is needed only this once: the files of its shuffles are removed then."""
+    with tidy(df.sparkSession):
+        return stored(df)
 
 
 def numbered(docs: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate.llm import words
-from estate.llm.common import kept, numbered, slices, stored
+from estate.llm.common import kept, numbered, slices, stored, tidy
 from estate.operators.lookup import small
 
 LEAST_WORDS = 1  # only blank lines are never removed
@@ -423,7 +423,9 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     of their own, and those without one come last.
     """
     rows = numbered(docs)
-    stay = firsts(rows.select("doc_id", "row.text")).groupBy("doc_id").agg(F.collect_set("line").alias("stay"))
+    with tidy(docs.sparkSession):
+        found = firsts(rows.select("doc_id", "row.text"))
+    stay = found.groupBy("doc_id").agg(F.collect_set("line").alias("stay"))
     rows = rows.join(stay, "doc_id", "left").select("row", "stay")
     names = docs.columns
 
