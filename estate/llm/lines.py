@@ -51,6 +51,7 @@ STEPS = 8  # counts are kept as logarithms, in one byte with so many steps for e
 FARTHEST = 255  # a key's place in its line is kept in one byte, too
 FREQUENT = 500  # a key expected in more lines gets another word
 PARTNERS = 4  # lines of a key that a line is compared with at first
+MORE = 50  # while a line has no match, it is compared with so many times more
 LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four; smaller sets match only equal ones
 CROWD = 2_000  # a key with more lines is divided, so this bounds what is compared in one place
 CHOICES = 64  # keys of a line for each size of a match, if its first keys are crowded
@@ -215,8 +216,7 @@ def _pairs(entries: DataFrame, low: int, high: int) -> DataFrame:
     earliest one and then backwards from x, it gets number `low` up to `high`.
     """
     names = [*_LINE, "size", "place", "map_a", "map_b", "open"]
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = entries.select("key", *names).repartition(partitions, "key").sortWithinPartitions("key", *_LINE)
+    grouped = entries.select("key", *names).repartition("key").sortWithinPartitions("key", *_LINE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -386,7 +386,7 @@ def _matched(docs: DataFrame, entries: DataFrame, unmatched: DataFrame | None =
         unmatched = kept(pairs.select("x.*").distinct().join(found, _LINE, "left_anti"))
         if unmatched.isEmpty():
             return matched.distinct()
-        low, high = high, 8 * high
+        low, high = high, MORE * high
 
 
 def firsts(docs: DataFrame, frequent: int = FREQUENT, crowd: int = CROWD) -> DataFrame:
