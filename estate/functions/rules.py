@@ -8,6 +8,7 @@ is a Python UDF.  Regular expressions are anchored with \\A and \\z because a
 from __future__ import annotations
 
 import datetime as dt
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ def contract_running(contract_end, as_of: dt.date) -> Column:
     return F.coalesce(as_col(contract_end) > F.lit(as_of), F.lit(False))
 
 
+def alike(c) -> Column:
+    """A text without trailing spaces and with A-Z as a-z: equal for texts that differ in nothing else."""
+    return F.translate(F.rtrim(as_col(c)), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def month_start(c) -> Column:
     return F.trunc(as_col(c), "month")
 

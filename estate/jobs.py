@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from estate.functions import protect
 from estate.model import SPECS
-from estate.plans import billing, checks, community, deliveries, facilities, loading, payments, residents, rooms
+from estate.plans import billing, checks, community, deliveries, facilities, loading, payments, repairs, residents, rooms
 from estate.session import work_dir
 from estate.sources import read_tables
 
@@ -60,6 +60,10 @@ def service_contract_status(spark, root):
     return billing.service_contract_status(_t(spark, root, "service", "contractor"), AS_OF)
 
 
+def replace_expired_services(spark, root, as_of=AS_OF):
+    return billing.replace_expired_services(_t(spark, root, "service", "contractor", "monthly_bill", "apartment"), as_of)
+
+
 def monthly_bill_details(spark, root):
     return billing.monthly_bill_details(_t(spark, root, "monthly_bill", "apartment", "service", "contractor"))
 
@@ -139,6 +143,15 @@ def reconcile_payments(spark, root, out=None):
     return payments.reconcile_payments(_t(spark, root, "monthly_bill", "service", "payment"), out or work_dir(spark, "reconcile_payments"))
 
 
+def apply_account_credits(spark, root, out=None):
+    t = _t(spark, root, "apartment", "monthly_bill", "service", "payment")
+    return payments.apply_account_credits(t, out or work_dir(spark, "apply_account_credits"))
+
+
+def apartment_records(spark, root):
+    return payments.apartment_records(_t(spark, root, "apartment", "building", "person", "parking", "monthly_bill", "service", "payment"))
+
+
 def overdue_payments(spark, root, as_of=AS_OF, days=DUE_DAYS):
     return payments.overdue_payments(_t(spark, root, "apartment", "monthly_bill", "service", "payment"), as_of, days)
 
@@ -213,6 +226,12 @@ def merge_duplicate_residents(spark, root, out=None, ring=None, cipher_key_id=CI
                                                out or work_dir(spark, "merge_duplicate_residents"))
 
 
+def repair_references(spark, root, out=None, ring=None, cipher_key_id=CIPHER_KEY_ID, token_key_id=TOKEN_KEY_ID):
+    t = _t(spark, root, "parking", "person", "monthly_bill", "service", "event_attendee", "recreation_room", "room_booking",
+           "apartment", "contractor", "community_event", "activity")
+    return repairs.repair_references(t, ring or demo_keyring(spark), cipher_key_id, token_key_id, out or work_dir(spark, "repair_references"))
+
+
 # ------------------------------------------------------------ facilities
 
 def building_overview(spark, root):

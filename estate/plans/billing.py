@@ -17,8 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate.functions.rules import contract_running, month_start
+from estate.functions.rules import alike, contract_running, month_start
 from estate.model import MONEY
+from estate.operators.lookup import small
 from estate.operators.ranking import rank_desc
 from estate.operators.running import running_sum
 from estate.plans.common import Tables, bills, bounded_by, contractors, services, small_reference
@@ -296,3 +297,26 @@ def billing_gaps(t: Tables, min_months: int = 3) -> DataFrame:
         F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("missing_month"))
     return (grid.join(months, ["apartment_no", "service_id", "missing_month"], "left_anti")
             .select("apartment_no", "service_id", "missing_month", "months_billed"))
+
+
+def replace_expired_services(t: Tables, as_of: dt.date) -> DataFrame:
+    """Each service without a running contract, the cheapest running one of the same name, and the apartments that need it.
+
+    Names are the same up to letter case and trailing spaces.  Services without
+    a price, or with a negative one, replace nothing.  The apartments are those
+    billed for the service in the calendar month before `as_of`.
+    """
+    s = t["service"].select("service_id", "service_name", "cost", "contractor_id").join(contractors(t), "contractor_id", "left")
+    s = s.select("service_id", "cost", alike("service_name").alias("name"), contract_running("contract_end", as_of).alias("runs"))
+    best = s.filter("runs and cost >= 0").groupBy("name").agg(F.min(F.struct("cost", "service_id")).alias("best"))
+    expired = s.filter("not runs").select("service_id", "cost", "name")
+
+    end = as_of.replace(day=1)
+    start = (end - dt.timedelta(days=1)).replace(day=1)
+    billed = t["monthly_bill"].filter((F.col("bill_date") >= F.lit(start)) & (F.col("bill_date") < F.lit(end)))
+    billed = (billed.select("service_id", "apartment_no").join(small(expired.select("service_id")), "service_id", "left_semi").distinct()
+              .join(small(t["apartment"].select("apartment_no")), "apartment_no", "left_semi")
+              .groupBy("service_id").agg(F.count("*").alias("apartments")))
+    return expired.join(best, "name", "left").join(billed, "service_id", "left").select(
+        "service_id", "cost", F.col("best.service_id").alias("replacement_id"), F.col("best.cost").alias("replacement_cost"),
+        F.coalesce("apartments", F.lit(0)).alias("apartments"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from estate.functions.rules import phone_ok
 from estate.model import MONEY
+from estate.operators.lookup import small
+from estate.operators.running import running_sum
 from estate.plans.common import Tables, bills, bounded_by, people, services
 from estate.session import ensure_checkpoint_dir
 from estate.sources import snapshots
@@ -55,6 +57,54 @@ def reconcile_payments(t: Tables, out_root: str) -> DataFrame:
     return _with_paid(b, payments).select("bill_id", "apartment_no", "total_amount", "paid", "balance")
 
 
+def apply_account_credits(t: Tables, out_root: str) -> DataFrame:
+    """Each open bill of a known apartment and how much of it the apartment's credit on other bills covers, oldest bills first.
+
+    Credit is what was overpaid, or what bills with a negative price give.  What
+    is left of it is written for every apartment, 0 without any, as table
+    `credit` of a new version under `out_root`.
+    """
+    spark = t["payment"].sparkSession
+    ensure_checkpoint_dir(spark)
+    apartments = t["apartment"].select("apartment_no")
+    b = _with_paid(_amounts(t), _payments(t)).filter("balance <> 0").join(small(apartments), "apartment_no", "left_semi")
+    b = b.select("bill_id", "apartment_no", "submitted_at", "balance").checkpoint()
+    sums = b.groupBy("apartment_no").agg(
+        F.sum(F.greatest(-F.col("balance"), F.lit(0))).alias("credit"), F.sum(F.greatest("balance", F.lit(0))).alias("open"))
+    left = F.greatest(F.col("credit") - F.col("open"), F.lit(0))
+    rest = apartments.join(sums, "apartment_no", "left").select(
+        "apartment_no", F.coalesce(left, F.lit(0)).cast(MONEY).alias("credit_left"))
+    version = snapshots.new_version()
+    rest.write.parquet(f"{snapshots.version_path(out_root, version)}/credit")
+    snapshots.commit(spark, out_root, version, ["credit"])
+
+    due = running_sum(b.filter("balance > 0"), "balance", ["apartment_no"], ["submitted_at", "bill_id"], "so_far")
+    due = due.join(bounded_by(sums.select("apartment_no", "credit"), apartments), "apartment_no")
+    reached = F.col("credit") - (F.col("so_far") - F.col("balance"))  # the credit that earlier bills leave
+    covered = F.greatest(F.least("balance", reached), F.lit(0)).cast(MONEY)
+    return due.withColumn("covered", covered).select(
+        "bill_id", "apartment_no", "balance", "covered", (F.col("balance") - F.col("covered")).cast(MONEY).alias("remaining"))
+
+
+def apartment_records(t: Tables) -> DataFrame:
+    """One complete record per apartment: building, residents, parking lots, open bills and balance; lists may be empty.
+
+    The balance sums all bills, so overpaid ones reduce it.  SSNs are not read.
+    """
+    b = bills(t, ["bill_date", "apartment_no", "service_id"]).join(services(t, ["cost"]), "service_id", "left")
+    b = _with_paid(b.withColumn("total_amount", F.col("cost").cast(MONEY)), _payments(t))
+    entry = F.when(F.col("balance") > 0, F.struct("bill_id", "bill_date", "service_id", "balance"))  # NULLs are not collected
+    accounts = b.groupBy("apartment_no").agg(F.array_sort(F.collect_list(entry)).alias("open_bills"), F.sum("balance").alias("balance"))
+    residents = people(t, ["person_name", "phone", "apartment_no"]).groupBy("apartment_no").agg(
+        F.array_sort(F.collect_list(F.struct("person_id", "person_name", "phone"))).alias("residents"))
+    lots = t["parking"].groupBy("apartment_no").agg(F.array_sort(F.collect_list("lot_id")).alias("parking_lots"))
+    a = t["apartment"].select("apartment_no", "building_id").join(small(t["building"].select("building_id", "building_name")), "building_id", "left")
+    for part in (residents, lots, accounts):
+        a = a.join(part, "apartment_no", "left")
+    return a.select("apartment_no", "building_name", *[F.coalesce(c, F.array()).alias(c) for c in ("residents", "parking_lots", "open_bills")],
+                    F.coalesce("balance", F.lit(0)).cast(MONEY).alias("balance"))
+
+
 def overdue_payments(t: Tables, as_of: dt.date, days: int) -> DataFrame:
     """Apartments with bills that were due before `as_of` and not fully paid by then: how many, how much, since when."""
     due = _amounts(t).filter(_due(days) < F.lit(as_of))
