@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from estate.model import MONEY
 from estate.plans.common import Tables
 from estate.plans.loading import validate_bills
-from estate.streaming.sources import latest_per_key, read_batches, run, write_batch
+from estate.sources import snapshots
+from estate.streaming.sources import read_batches, run, upsert, write_batch
 
 
 def distinct_arrivals(bills: DataFrame) -> DataFrame:
@@ -66,29 +68,29 @@ def intake_result(spark: SparkSession, store: str) -> DataFrame:
 
 # ------------------------------------------------------------ running totals
 
-def _upsert_into(root: str):
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, root, batch_id)
-    return handle
+def _stored(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
+    found = snapshots.read_if_stored(spark, store, name)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def start_service_counts(bills: DataFrame, services: DataFrame, store: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep each known service's distinct bill count current in the upsert log `<store>/service_counts`."""
+    """Keep each known service's distinct bill count current in the stored table `service_counts`."""
     known = services.select("service_id").distinct()
     counts = (distinct_arrivals(bills).join(known, "service_id", "left_semi")
               .groupBy("service_id").agg(F.count(F.lit(1)).alias("times_used")))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_into(f"{store}/service_counts"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda changed, _: upsert(changed, store, "service_counts", "service_id"))
     return run(writer, checkpoint, available_now)
 
 
 def service_counts(spark: SparkSession, store: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{store}/service_counts"), ["service_id"], ["times_used"])
+    return _stored(spark, store, "service_counts", "service_id string, times_used long")
 
 
 def start_apartment_spend(bills: DataFrame, apartments: DataFrame, services: DataFrame, store: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep each billed apartment's lifetime spend current in the upsert log `<store>/apartment_spend`.
+    """Keep each billed apartment's lifetime spend current in the stored table `apartment_spend`.
 
     Prices come from the static price list, so totals use current prices.
     Bills of unknown services or with no price add nothing.
@@ -97,14 +99,14 @@ def start_apartment_spend(bills: DataFrame, apartments: DataFrame, services: Dat
     prices = services.select("service_id", "cost")
     spend = (distinct_arrivals(bills).join(known, "apartment_no", "left_semi")
              .join(prices, "service_id", "left")
-             .groupBy("apartment_no").agg(F.sum("cost").alias("service_total")))
-    writer = spend.writeStream.outputMode("update").foreachBatch(_upsert_into(f"{store}/apartment_spend"))
+             .groupBy("apartment_no").agg(F.coalesce(F.sum("cost"), F.lit(0)).cast(MONEY).alias("service_total")))
+    writer = spend.writeStream.outputMode("update").foreachBatch(
+        lambda changed, _: upsert(changed, store, "apartment_spend", "apartment_no"))
     return run(writer, checkpoint, available_now)
 
 
 def apartment_spend(spark: SparkSession, store: str) -> DataFrame:
-    cur = latest_per_key(read_batches(spark, f"{store}/apartment_spend"), ["apartment_no"], ["service_total"])
-    return cur.select("apartment_no", F.coalesce("service_total", F.lit(0)).cast("decimal(19,4)").alias("service_total"))
+    return _stored(spark, store, "apartment_spend", "apartment_no string, service_total decimal(19,4)")
 
 
 # ------------------------------------------------------------ alerts

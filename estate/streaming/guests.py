@@ -3,8 +3,8 @@
 The log arrives in logging order and visits are logged at most 60 days late,
 so the watermark on the visit time allows 61 days: no visit is ever dropped as
 late, while hours older than that are final and their state is released.
-Counts are emitted in update mode into an upsert log; each stored row carries
-`closed`, true once the hour can no longer change.
+Counts are emitted in update mode into an upsert log.  Once an hour can no
+longer change it is closed, and added to the table of closed hours.
 """
 
 from __future__ import annotations
@@ -35,11 +35,34 @@ def start_hourly_guest_counts(guests: DataFrame, hosts: DataFrame, store: str, c
         rows = changed.select("building_id", instant_wall_clock(F.col("w.start")).alias("hour_start"), "visits",
                               "_latest")
         write_batch(rows, f"{store}/hourly_visits", batch_id)
+        _close(changed.sparkSession, store, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(handle)
     return run(writer, checkpoint, available_now)
 
 
+def _close(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Write the hours that this micro-batch closed to `<store>/closed_hours`; a repeated batch writes the same ones."""
+    log = read_batches(spark, f"{store}/hourly_visits", before=batch_id + 1)
+    if log is None:
+        return
+    final = lambda latest: instant_wall_clock(F.max(latest) - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")) - F.expr("INTERVAL 1 HOUR")
+    upto, since = log.agg(final(F.col("_latest")), final(F.when(F.col("batch_id") < batch_id, F.col("_latest")))).first()
+    if upto is None:
+        return
+    value = lambda at: F.lit(str(at)).cast("timestamp_ntz")  # bounds as values, so the scan skips files without such hours
+    now = log.filter(F.col("hour_start") <= value(upto))
+    if since is not None:
+        now = now.filter(F.col("hour_start") > value(since))
+    write_batch(latest_per_key(now, ["building_id", "hour_start"], ["visits"]), f"{store}/closed_hours", batch_id)
+
+
+def closed_hours(spark: SparkSession, store: str) -> DataFrame | None:
+    """Visits per building and hour, each hour added once, when it closed; None before the first one."""
+    hours = read_batches(spark, f"{store}/closed_hours")
+    return None if hours is None else hours.select("building_id", "hour_start", "visits")
+
+
 def hourly_guest_counts(spark: SparkSession, store: str) -> DataFrame:
     """Current count per (building, hour), with `closed` once the hour is older than the allowed lateness."""
     log = read_batches(spark, f"{store}/hourly_visits")

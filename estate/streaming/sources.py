@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from estate.model import SPECS
+from estate.operators.lookup import small
+from estate.session import ensure_checkpoint_dir
+from estate.sources import snapshots
 from estate.sources.tables import read_if_written
 
 
@@ -50,6 +53,22 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, befo
     return df
 
 
+def upsert(changed: DataFrame, store: str, name: str, key: str) -> None:
+    """Replace the rows of table `name` under `store` that share a `key` with `changed`, and add the others, in one commit.
+
+    Readers see the table before or after a micro-batch, never in between, and
+    repeating a batch changes nothing.
+    """
+    spark = changed.sparkSession
+    ensure_checkpoint_dir(spark)
+    changed = changed.checkpoint()  # so the stream's state is updated once
+    stored = snapshots.read_if_stored(spark, store, name)
+    rows = changed if stored is None else stored.join(small(changed.select(key)), key, "left_anti").unionByName(changed)
+    version = snapshots.new_version()
+    rows.write.parquet(f"{snapshots.version_path(store, version)}/{name}")
+    snapshots.commit(spark, store, version, [name])
+
+
 def latest_per_key(changes: DataFrame, key: list[str], value_cols: list[str]) -> DataFrame:
     """Current rows of an upsert log: for every key, the values written by the highest batch_id."""
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))

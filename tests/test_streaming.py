@@ -11,7 +11,7 @@ from estate import jobs
 from estate.functions import protect
 from estate.model import SPECS
 from estate.plans import billing, community, loading
-from estate.sources import read_tables
+from estate.sources import read_tables, snapshots
 from estate.streaming import bills, guests, people
 from estate.streaming.sources import stream_table
 from tests.conftest import data_dir, spark_rows
@@ -74,6 +74,8 @@ def test_running_service_counts_equal_batch_counts(spark):
                               lambda s, st, ck: bills.start_service_counts(s, t["service"], st, ck), files)
     want = billing.service_frequency(t).select("service_id", "times_used")
     assert spark_rows(bills.service_counts(spark, store)) == spark_rows(want)
+    newest = snapshots.version_path(store, snapshots.latest_version(spark, store, "service_counts"))
+    assert spark_rows(spark.read.parquet(f"{newest}/service_counts")) == spark_rows(want)  # the stored table itself is current
 
 
 def test_running_apartment_spend_equals_batch_totals(spark):
@@ -113,6 +115,7 @@ def test_hourly_guest_counts_equal_batch_counts(spark):
     assert spark_rows(got.select("building_id", "hour_start", "visits")) == spark_rows(want)
     # hours older than the allowed lateness behind the newest visit are final
     assert got.filter("closed").count() > 0
+    assert spark_rows(guests.closed_hours(spark, store)) == spark_rows(got.filter("closed").drop("closed"))
 
 
 def test_people_intake_equals_batch_ingest(spark):
