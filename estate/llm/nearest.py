@@ -25,6 +25,7 @@ from estate.llm.common import kept
 SHARD = 8_192  # vectors in a tree, on average
 BLOCK = 2_048  # queries that one task takes through a tree, on average
 LEAF = 256
+LARGEST = float(2 ** 63 - 1024)  # scores beyond the largest double that fits a long count as this one
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -72,8 +73,11 @@ def search(tree: Tree, points: np.ndarray, ids: np.ndarray, query: np.ndarray, o
             continue
         rows = tree.leaves[node]
         scores = points[rows] @ query
-        good = np.flatnonzero((scores >= least) & (ids[rows] != own))
-        best = sorted(best + list(zip((-scores[good]).tolist(), ids[rows[good]].tolist())))[:k]
+        good = np.flatnonzero((scores >= (least if least > -LARGEST else -math.inf)) & (ids[rows] != own))
+        if not len(good):
+            continue
+        held = np.clip(scores[good], -LARGEST, LARGEST)
+        best = sorted(best + list(zip((-held).tolist(), ids[rows[good]].tolist())))[:k]
         if len(best) == k:
             least = max(least, -best[-1][0])
     return best
@@ -96,7 +100,7 @@ def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             width = max(pc.max(pc.list_value_length(t.column("vector"))).as_py() for t in (left, right))
             points, wanted = _matrix(left.column("vector"), width), _matrix(right.column("vector"), width)
             ids, tree = left.column("vec_id").to_numpy(), build(points)
-            bounds = np.maximum(wanted, 0) @ tree.highs.T + np.minimum(wanted, 0) @ tree.lows.T
+            bounds = np.clip(np.maximum(wanted, 0) @ tree.highs.T + np.minimum(wanted, 0) @ tree.lows.T, -LARGEST, LARGEST)
             for q, own, b, least in zip(wanted, right.column("query_id").to_pylist(), bounds, right.column("least").to_pylist()):
                 found += [(own, i, int(-s)) for s, i in search(tree, points, ids, q, own, b, k, -math.inf if least is None else least)]
         columns = list(zip(*found)) or [[], [], []]
@@ -112,7 +116,8 @@ def top(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     numbers both.  Ties go to the smaller vec_id, and a vector with the query's
     own id is no result.  Rows with a NULL id or vector take no part, rows that
     repeat an id count once (the smallest vector), and vectors of unequal
-    length are compared as if padded with zeros.
+    length are compared as if padded with zeros.  Scores too large for a long
+    are held at its limits, where they tie, and scores beyond 2 ** 53 are rounded.
     """
     def once(df: DataFrame, key: str) -> DataFrame:
         return df.filter(F.col(key).isNotNull() & F.col("vector").isNotNull()).groupBy(key).agg(F.min("vector").alias("vector"))

@@ -97,3 +97,10 @@ def test_search_equals_all_products(spark, monkeypatch):
 def test_no_pages_give_no_records(spark, scratch):
     warc.write(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/no-pages")
     assert warc.read(spark, f"{scratch}/no-pages").count() == 0
+
+
+def test_scores_too_large_for_a_long_tie_at_its_limit(spark):
+    rows = spark.createDataFrame([(1, [1]), (2, [2**62]), (3, [2**61]), (4, [-(2**62)]), (5, [0])], "vec_id long, vector array<long>")
+    found = nearest.top(rows, rows.filter("vec_id = 2").withColumnRenamed("vec_id", "query_id"), 4).orderBy("rank").collect()
+    limit = int(nearest.LARGEST)
+    assert [(r["vec_id"], r["score"]) for r in found] == [(3, limit), (1, 2**62), (5, 0), (4, -limit)]
