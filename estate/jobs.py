@@ -267,6 +267,10 @@ def confirm_room_bookings(spark, root):
     return rooms.confirm_room_bookings(_t(spark, root, "room_booking", "recreation_room", "person"))
 
 
+def rebook_refused_requests(spark, root):
+    return rooms.rebook_refused_requests(_t(spark, root, "room_booking", "recreation_room", "person"))
+
+
 # ------------------------------------------------------------ rules
 
 def check_not_null(spark, root):
@@ -391,6 +395,15 @@ def stream_apartment_spend(spark, root, out=None):
     return bills.apartment_spend(spark, store)
 
 
+def stream_paid_bills(spark, root, out=None):
+    from estate.streaming import payments as stream
+    store = out or work_dir(spark, "stream_paid_bills")
+    q = stream.start_paid_bills(_stream_source(spark, root, "monthly_bill"), _stream_source(spark, root, "payment"),
+                                _t(spark, root, "service")["service"], store, f"{store}/_checkpoint")
+    q.awaitTermination()
+    return stream.paid_bills(spark, store)
+
+
 def stream_late_bill_alerts(spark, root, out=None):
     from estate.streaming import bills
     store = out or work_dir(spark, "stream_late_bill_alerts")

@@ -32,10 +32,13 @@ def _payments(t: Tables) -> DataFrame:
     return t["payment"].select("payment_id", "bill_id", "paid_at", "amount").distinct()
 
 
+def _complete(payments: DataFrame) -> DataFrame:
+    return payments.filter("bill_id is not null and paid_at is not null and amount is not null")
+
+
 def _with_paid(b: DataFrame, payments: DataFrame) -> DataFrame:
     """Bills with `paid`, the sum of their complete `payments` (0 without any), and `balance`."""
-    complete = payments.filter("bill_id is not null and paid_at is not null and amount is not null")
-    sums = complete.groupBy("bill_id").agg(F.sum("amount").alias("paid"))
+    sums = _complete(payments).groupBy("bill_id").agg(F.sum("amount").alias("paid"))
     return (b.join(sums, "bill_id", "left").withColumn("paid", F.coalesce("paid", F.lit(0)).cast(MONEY))
             .withColumn("balance", (F.col("total_amount") - F.col("paid")).cast(MONEY)))
 
@@ -57,6 +60,20 @@ def reconcile_payments(t: Tables, out_root: str) -> DataFrame:
     return _with_paid(b, payments).select("bill_id", "apartment_no", "total_amount", "paid", "balance")
 
 
+def paid_off_bills(t: Tables) -> DataFrame:
+    """Bills with a price that complete payments cover, and since when they have been covered without a break.
+
+    A reversal reopens a bill, so what counts is the last payment that took
+    the running sum from below the price up to it.
+    """
+    due = _complete(_payments(t)).join(_amounts(t).filter("total_amount > 0").drop("submitted_at"), "bill_id")
+    so_far = running_sum(due, "amount", ["bill_id"], ["paid_at", "payment_id"], "so_far")
+    closes = (F.col("so_far") >= F.col("total_amount")) & (F.col("so_far") - F.col("amount") < F.col("total_amount"))
+    per = so_far.groupBy("bill_id", "apartment_no", "total_amount").agg(
+        F.sum("amount").alias("paid"), F.max(F.when(closes, F.col("paid_at"))).alias("paid_off_at"))
+    return per.filter("paid >= total_amount").drop("paid")
+
+
 def apply_account_credits(t: Tables, out_root: str) -> DataFrame:
     """Each open bill of a known apartment and how much of it the apartment's credit on other bills covers, oldest bills first.
 

@@ -1,4 +1,4 @@
-"""Residents registered more than once: merged into one record, with everything that pointed to the others."""
+"""Changes to stored residents: records merged into one with everything that pointed to the others, and moves to other apartments."""
 
 from __future__ import annotations
 
@@ -58,3 +58,39 @@ def merge_duplicate_residents(t: Tables, ring: DataFrame, cipher_key_id: str, to
         rows.write.parquet(f"{snapshots.version_path(out_root, version)}/{table}")
     snapshots.commit(spark, out_root, version, list(outputs))
     return result.select("person_id", "kept_person_id", *[F.coalesce(n, F.lit(0)).alias(n) for *_, n in REFERENCES])
+
+
+def move_residents(reports: DataFrame, apartments: DataFrame, store: str) -> DataFrame:
+    """Apply reported moves to the table `person` under `store`; each person with a valid report and the latest one.
+
+    `reports` holds person_id, apartment_no, moved_on and report_id.  A report
+    is valid if it has a date and names a stored person and an apartment.  The
+    latest by date, ties by report_id, decides where a person lives.  It is
+    kept in the table `residence`, so reports may come late, twice or in any
+    order, and an older one never undoes a newer one.  Both tables switch
+    together.  Other reports are added once, with a reason, to `refused_moves`.
+    """
+    spark = reports.sparkSession
+    ensure_checkpoint_dir(spark)
+    people = snapshots.read_output(spark, store, "person")
+    registered = people.select("person_id", F.lit(True).alias("registered"))
+    exists = small(apartments.select("apartment_no", F.lit(True).alias("exists")))
+    reason = (F.when(F.col("registered").isNull(), "unknown_person").when(F.col("exists").isNull(), "unknown_apartment")
+              .when(F.col("moved_on").isNull(), "no_date"))
+    columns = ["person_id", "apartment_no", "moved_on", "report_id"]
+    checked = (reports.select(columns).distinct().join(registered, "person_id", "left").join(exists, "apartment_no", "left")
+               .select(*columns, reason.alias("reason")).checkpoint())
+    refused, before = checked.filter("reason is not null"), snapshots.read_if_stored(spark, store, "refused_moves")
+    snapshots.append(spark, store, {"refused_moves": refused if before is None else refused.subtract(before)})
+
+    valid, known = checked.filter("reason is null").drop("reason"), snapshots.read_if_stored(spark, store, "residence")
+    latest = F.max(F.struct("moved_on", "report_id", "apartment_no")).alias("latest")
+    residence = ((valid if known is None else valid.unionByName(known)).groupBy("person_id").agg(latest)
+                 .select("person_id", "latest.apartment_no", "latest.moved_on", "latest.report_id").checkpoint())
+    home = residence.select("person_id", F.col("apartment_no").alias("home"))
+    moved = people.join(home, "person_id", "left").withColumn("apartment_no", F.coalesce("home", "apartment_no")).select(people.columns)
+    version = snapshots.new_version()
+    for name, rows in {"person": moved, "residence": residence}.items():
+        rows.write.parquet(f"{snapshots.version_path(store, version)}/{name}")
+    snapshots.commit(spark, store, version, ["person", "residence"])
+    return residence.select("person_id", "apartment_no", "moved_on")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from estate.model import SPECS
+from estate.model import LOG_SPECS, SPECS
 from estate.operators.lookup import small
 from estate.session import ensure_checkpoint_dir
 from estate.sources import snapshots
@@ -19,7 +19,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
 
     `glob` selects the files of this table when the folder holds other files.
     """
-    reader = spark.readStream.schema(SPECS[name].schema)
+    reader = spark.readStream.schema((SPECS | LOG_SPECS)[name].schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -53,9 +53,10 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, befo
     return df
 
 
-def upsert(changed: DataFrame, store: str, name: str, key: str) -> None:
+def upsert(changed: DataFrame, store: str, name: str, key: str, judged: DataFrame | None = None) -> None:
     """Replace the rows of table `name` under `store` that share a `key` with `changed`, and add the others, in one commit.
 
+    With `judged`, rows with one of its keys that are not in `changed` are removed as well.
     Readers see the table before or after a micro-batch, never in between, and
     repeating a batch changes nothing.
     """
@@ -63,7 +64,7 @@ def upsert(changed: DataFrame, store: str, name: str, key: str) -> None:
     ensure_checkpoint_dir(spark)
     changed = changed.checkpoint()  # so the stream's state is updated once
     stored = snapshots.read_if_stored(spark, store, name)
-    rows = changed if stored is None else stored.join(small(changed.select(key)), key, "left_anti").unionByName(changed)
+    rows = changed if stored is None else stored.join(small((changed if judged is None else judged).select(key)), key, "left_anti").unionByName(changed)
     version = snapshots.new_version()
     rows.write.parquet(f"{snapshots.version_path(store, version)}/{name}")
     snapshots.commit(spark, store, version, [name])

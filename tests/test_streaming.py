@@ -147,3 +147,24 @@ def test_unsorted_folder_tables_stream_like_their_batch_jobs(spark):
         assert spark_rows(jobs.stream_late_bill_alerts(spark, at).select(*late.columns)) == spark_rows(late)
     used = jobs.service_frequency(spark, root).select("service_id", "times_used")
     assert spark_rows(jobs.stream_service_frequency(spark, root)) == spark_rows(used)
+
+
+def test_paid_bills_whatever_arrives_first(spark):
+    """Payments before their bill, reversals, re-sent rows and a restart; compared with the batch result."""
+    from estate.plans.payments import paid_off_bills
+    from estate.streaming.payments import paid_bills, start_paid_bills
+    t = read_tables(spark, _root(), ["monthly_bill", "payment", "service"])
+    store = tempfile.mkdtemp(prefix="estate-store-")
+    bill_files, payment_files = _split("monthly_bill", 2), _split("payment", 3)
+    landing = {name: tempfile.mkdtemp(prefix="estate-landing-") for name in ("monthly_bill", "payment")}
+    steps = [{"payment": payment_files[1:]}, {"monthly_bill": bill_files}, {"payment": [payment_files[0]]}]
+    for i, step in enumerate(steps):
+        for name, files in step.items():
+            for f in files:
+                os.link(f, os.path.join(landing[name], f"{i}-{os.path.basename(f)}"))
+        if i == 2:  # both tables send a part again
+            os.link(bill_files[0], os.path.join(landing["monthly_bill"], "again.parquet"))
+            os.link(payment_files[1], os.path.join(landing["payment"], "again.parquet"))
+        start_paid_bills(*[stream_table(spark, landing[n], n) for n in landing], t["service"], store, f"{store}/_ckpt").awaitTermination()
+    want = spark_rows(paid_off_bills(t).select("bill_id", "apartment_no", "total_amount", "paid_off_at"))
+    assert want and spark_rows(paid_bills(spark, store).select("bill_id", "apartment_no", "total_amount", "paid_off_at")) == want
