@@ -172,12 +172,13 @@ def decode_ids(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def decode(coded: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:
-    """(key, ids, bytes, text) of every row with an `ids` column.
+    """(key, ids, bytes, text) of every row with an `ids` column, and `starts` if the rows have it.
 
     `bytes` are exact.  `text` has U+FFFD where ids begin or end inside a
     character, as a window cut from a longer text may.  NULL ids give NULLs.
     """
     tokens = coded.sparkSession.sparkContext.broadcast(tuple(read_ranks(ranks_path)))
+    carried = ["ids", *(["starts"] if "starts" in coded.columns else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(tokens.value, pa.binary())
@@ -187,8 +188,8 @@ def decode(coded: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:
                 text = data.cast(pa.string())
             except pa.ArrowInvalid:  # some list cuts a character
                 text = pa.array([None if b is None else b.decode("utf-8", "replace") for b in data.to_pylist()], pa.string())
-            yield pa.record_batch([batch.column("key"), batch.column("ids"), data, text],
-                                  names=[key, "ids", "bytes", "text"])
+            yield pa.record_batch([batch.column("key"), *map(batch.column, carried), data, text], names=[key, *carried, "bytes", "text"])
 
-    rows = coded.select(coded[key].alias("key"), "ids")
-    return rows.mapInArrow(run, f"`{key}` {dict(coded.dtypes)[key]}, ids array<int>, bytes binary, text string")
+    rows = coded.select(coded[key].alias("key"), *carried)
+    lists = ", ".join(f"{c} array<int>" for c in carried)
+    return rows.mapInArrow(run, f"`{key}` {dict(coded.dtypes)[key]}, {lists}, bytes binary, text string")

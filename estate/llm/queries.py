@@ -93,12 +93,12 @@ def unique_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens of each document and digests of its ids and of the bytes they decode to: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    """Tokens of each document with digests of its ids, of the characters where they begin and of the bytes they decode to."""
     path = ranks_path()
-    decoded = bpe.decode(bpe.encode(table(spark, root, "documents", "doc_id", "text"), path, offsets=False), path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("bytes", 256).alias("decoded_sha256"))
+    decoded = bpe.decode(bpe.encode(table(spark, root, "documents", "doc_id", "text"), path), path)
+    digest = lambda numbers: F.sha2(F.array_join(F.col(numbers).cast("array<string>"), " "), 256)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"), digest("starts").alias("starts_sha256"))
 
 
 def infilled(spark: SparkSession, root: str) -> DataFrame:

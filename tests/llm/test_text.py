@@ -33,12 +33,10 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
     texts = ODD + ["".join(pick.choice(parts) for _ in range(pick.randint(0, 20))) for _ in range(500)]
     coded = bpe.encode(_docs(spark, texts), path)
     decoded = _by_id(bpe.decode(coded, path))
-    starts = _by_id(coded)
     for i, text in enumerate(texts):
         assert list(decoded[i]["ids"]) == reference.encode_ordinary(text or "")
         assert bytes(decoded[i]["bytes"]) == (text or "").encode() and decoded[i]["text"] == (text or "")
-        assert len(starts[i]["starts"]) == len(decoded[i]["ids"])
-        assert all(0 <= s < len(text) for s in starts[i]["starts"])
+        assert list(decoded[i]["starts"]) == reference.decode_with_offsets(list(decoded[i]["ids"]))[1]
 
 
 def test_decoding_part_of_a_character_gives_a_replacement(spark):
