@@ -38,10 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document and the text that they decode to: doc_id, n_tokens, ids, text."""
+    """Token ids of each document and the text that they decode to: doc_id, n_tokens, ids, starts (character offsets), text."""
     path = ranks_path()
-    decoded = bpe.decode(bpe.encode(docs, path, offsets=False), path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
+    decoded = bpe.decode(bpe.encode(docs, path), path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "starts", "text")
 
 
 STAGES = [
