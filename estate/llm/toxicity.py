@@ -35,6 +35,7 @@ POWER = 0.5  # a word that a text repeats n times weighs n ** POWER
 # The training sample: at most this many labelled texts, of at most this many characters each.
 MAX_DOCUMENTS = 4_000
 MAX_CHARS = 20_000
+PART = 64  # texts whose subwords are held at once while the sample is read
 
 
 class Model(NamedTuple):
@@ -67,11 +68,10 @@ def _weights(split: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc, code, weight / np.bincount(doc, weight, len(lengths))[doc]
 
 
-def _bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, bucket, value): the share of each subword in the mean of each text."""
-    docs, buckets, values = [], [], []
-    for i in range(0, len(texts), 256):
-        part = words.split(pa.array(texts[i:i + 256], pa.string()))
+def _bags(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text, bucket, value): the share of each subword in the mean of each text, for some texts at a time."""
+    for i in range(0, len(texts), PART):
+        part = words.split(pa.array(texts[i:i + PART], pa.string()))
         doc, code, weight = _weights(part)
         word, bucket, share = _features(part.distinct)
         order = np.argsort(word, kind="stable")
@@ -79,11 +79,7 @@ def _bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         size = np.diff(first)[code]
         at = order[np.repeat(first[code] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
         cell, inverse = np.unique(np.repeat(doc, size) * BUCKETS + bucket[at], return_inverse=True)
-        value = np.bincount(inverse, np.repeat(weight, size) * share[at])
-        docs.append((cell // BUCKETS + i).astype(np.int32))
-        buckets.append((cell % BUCKETS).astype(np.int32))
-        values.append(value.astype(np.float32))
-    return tuple(map(np.concatenate, (docs, buckets, values)))
+        yield cell // BUCKETS + i, cell % BUCKETS, np.bincount(inverse, np.repeat(weight, size) * share[at])
 
 
 def train(texts: list[str | None], labels: list[int]) -> Model:
@@ -91,12 +87,12 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
     y = np.array(labels, np.float32)
     if len(set(labels)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 8.0 * (2 * float(y.mean()) - 1) if len(y) else -8.0)
-    doc, bucket, value = _bags(texts)
-    used = np.sort(np.argsort(-_strength(doc, bucket, value, y == 1), kind="stable")[:SUBWORDS])
+    # the sample is read twice, so that only the cells of learned subwords are ever held together
+    used = np.sort(np.argsort(-_strength(texts, y == 1), kind="stable")[:SUBWORDS])
     place = np.full(BUCKETS, -1, np.int32)
     place[used] = np.arange(len(used))
-    bucket = place[bucket]
-    doc, bucket, value = (x[bucket >= 0] for x in (doc, bucket, SCALE * value))
+    cells = [(doc[known], place[bucket[known]], SCALE * value[known]) for doc, bucket, value in _bags(texts) for known in [place[bucket] >= 0]]
+    doc, bucket, value = map(np.concatenate, zip(*cells))
 
     random = np.random.default_rng(0)
     vectors, layer = random.normal(0, 0.02, (len(used), DIMENSIONS)), random.normal(0, 0.5, (DIMENSIONS, 2))
@@ -119,15 +115,18 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
     return Model(weight, float(bias[1] - bias[0]))
 
 
-def _strength(doc: np.ndarray, bucket: np.ndarray, value: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _strength(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
     """How many standard errors the mean value of each bucket differs between the two labels."""
-    means, errors = [], []
-    for label in (True, False):
-        rows = toxic[doc] == label
-        n = (toxic == label).sum()
-        means.append(np.bincount(bucket[rows], value[rows], BUCKETS) / n)
-        errors.append((np.bincount(bucket[rows], value[rows] ** 2, BUCKETS) / n - means[-1] ** 2) / n)
-    return np.abs(means[0] - means[1]) / np.sqrt(np.maximum(errors[0] + errors[1], 0) + 1e-18)
+    sums, squares = np.zeros((2, BUCKETS)), np.zeros((2, BUCKETS))
+    for doc, bucket, value in _bags(texts):
+        for label in (0, 1):
+            rows = toxic[doc] == label
+            np.add.at(sums[label], bucket[rows], value[rows])
+            np.add.at(squares[label], bucket[rows], value[rows] ** 2)
+    n = np.array([(~toxic).sum(), toxic.sum()])[:, None]
+    means = sums / n
+    errors = (squares / n - means ** 2) / n
+    return np.abs(means[1] - means[0]) / np.sqrt(np.maximum(errors.sum(0), 0) + 1e-18)
 
 
 def probabilities(texts: pa.Array, model: Model) -> np.ndarray:
