@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from estate.llm.common import ranges, slices
 
 # Ids take several times the memory of their text, so these slices are small.
-SLICE_BYTES, SLICE_ROWS = 2 << 20, 500
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 250
 
 # Split pattern of the byte-level vocabularies: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
