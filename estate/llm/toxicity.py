@@ -35,6 +35,7 @@ POWER = 0.5  # a word that a text repeats n times weighs n ** POWER
 # The training sample: at most this many labelled texts, of at most this many characters each.
 MAX_DOCUMENTS = 4_000
 MAX_CHARS = 20_000
+SLICE_BYTES = 2 << 20  # text scored at once; the arrays of its words take many times as much
 PART = 64  # texts whose subwords are held at once while the sample is read
 
 
@@ -159,7 +160,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             score = probabilities(batch.column("text"), shared.value)
             yield pa.record_batch([batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                                   names=["doc_id", "score", "predicted"])
@@ -177,6 +178,6 @@ def clean(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 yield batch.filter(pa.array(np.concatenate(
-                    [probabilities(part.column(place), shared.value) < 0.5 for part in slices(iter([batch]), place)])))
+                    [probabilities(part.column(place), shared.value) < 0.5 for part in slices(iter([batch]), place, SLICE_BYTES)])))
 
     return docs.mapInArrow(run, docs.schema)
