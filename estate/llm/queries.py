@@ -98,7 +98,7 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(table(spark, root, "documents", "doc_id", "text"), path), path)
     digest = lambda numbers: F.sha2(F.array_join(F.col(numbers).cast("array<string>"), " "), 256)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),
-                          F.sha2("bytes", 256).alias("decoded_sha256"), digest("starts").alias("starts_sha256"))
+                          F.sha2("bytes", 256).alias("decoded_sha256"), F.xxhash64("starts").alias("starts_xxh64"))
 
 
 def infilled(spark: SparkSession, root: str) -> DataFrame:
