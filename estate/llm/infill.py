@@ -5,15 +5,17 @@ cuts, drawn from its doc_id, split it into prefix, middle and suffix.  Its
 output is emitted as pieces of whole words, keyed by document and place in the
 output.  One shuffle deals the pieces by document and sorts them by place, so
 each task streams the outputs piece by piece into running digests; a document
-never has to fit in memory again.  A second sort of the same partitions puts
-the pieces, told apart by the markers in the output alone, back into the order
-of the text.
+never has to fit in memory again.  The pieces, told apart by the markers in the
+output alone, are put back into the order of the text: at once if the document
+is short, else by a second sort of the same partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from operator import itemgetter
+from struct import unpack_from
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +27,34 @@ from estate.llm.common import numbered, slices
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 ORDER = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}  # of the parts in the text
 PIECE_BYTES = 1 << 16
+HELD_BYTES = 1 << 20  # longer outputs are restored by a sort, not in memory
 _SECTION = 1 << 40  # places of one part stay below this
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _ABOUT = "key {key}, doc_id {doc_id}, n long, form string, prefix_chars long, middle_chars long, parts long, place long"
 
 
-def units(data: bytes) -> np.ndarray:
-    """Where each unit of UTF-8 text ends: a word with the white space before it, or white space at the end."""
-    space = _SPACE[np.frombuffer(data, np.uint8)]
-    inner = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    return np.append(inner, len(data)) if data else inner
+def units(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Where each unit of each UTF-8 text ends: a word with the white space before it, or white space at the end."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    space = (data == 0x20) | (data - np.uint8(0x09) < 5)
+    starts = np.cumsum([0, *map(len, texts)])
+    ending = np.zeros(len(data) + 1, bool)
+    ending[1:-1] = space[1:] > space[:-1]
+    ending[starts[1:]] = True
+    ending[0] = False  # only empty texts end there
+    ends = np.flatnonzero(ending)
+    first = np.searchsorted(ends, starts, "right").tolist()
+    for start, a, b in zip(starts.tolist(), first, first[1:]):
+        yield ends[a:b] - start
 
 
-def draws(doc_id, seed: int) -> list[int]:
+def draws(doc_id, seed: int) -> tuple[int, ...]:
     """Four numbers of 32 bits that depend only on the seed and the doc_id (NULL counts as an empty text)."""
-    digest = sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
-    return [int(digest[i:i + 8], 16) for i in range(0, 32, 8)]
+    return unpack_from(">4I", sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).digest())
+
+
+def _characters(data: bytes) -> int:
+    return len(data) if data.isascii() else int(np.count_nonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))
 
 
 def _cut(data: bytes, ends: np.ndarray, begin: int, end: int) -> Iterator[bytes]:
@@ -55,22 +67,21 @@ def _cut(data: bytes, ends: np.ndarray, begin: int, end: int) -> Iterator[bytes]
     yield data[begin:end]
 
 
-def arranged(doc_id, data: bytes, seed: int, rate: int, suffix_first: int) -> tuple[int, str, int | None, int | None, list[bytes]]:
-    """(units, form, characters of prefix and middle, pieces in output order) of one document."""
-    ends = units(data)
+def arranged(doc_id, data: bytes, ends: np.ndarray, seed: int, rate: int,
+             suffix_first: int) -> tuple[int, str, int | None, int | None, list[bytes]]:
+    """(units, form, characters of prefix and middle, pieces in output order) of one document whose units end at `ends`."""
     n = len(ends)
     first, second, change, order = draws(doc_id, seed)
-    if not data or any(m in data for m in ORDER) or change % 100 >= rate:
+    if not data or change % 100 >= rate or (b"<" in data and any(m in data for m in ORDER)):
         return n, "plain", None, None, list(_cut(data, ends, 0, len(data)))
     a, b = (int(ends[u - 1]) if u else 0 for u in sorted((first % (n + 1), second % (n + 1))))
-    characters = (np.frombuffer(data, np.uint8)[:b] & 0xC0) != 0x80
     parts = {PREFIX: (0, a), MIDDLE: (a, b), SUFFIX: (b, len(data))}
     form, shown = ("spm", (SUFFIX, PREFIX, MIDDLE)) if order % 100 < suffix_first else ("psm", (PREFIX, SUFFIX, MIDDLE))
     pieces = []
     for marker in shown:
         head, *rest = _cut(data, ends, *parts[marker])
         pieces += [marker + head, *rest]
-    return n, form, int(characters[:a].sum()), int(characters[a:].sum()), pieces
+    return n, form, _characters(data[:a]), _characters(data[a:b]), pieces
 
 
 def pieces(docs: DataFrame, seed: int = 42, rate: int = 50, suffix_first: int = 80) -> DataFrame:
@@ -90,9 +101,9 @@ def pieces(docs: DataFrame, seed: int = 42, rate: int = 50, suffix_first: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             out = []
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for key, doc_id, text in zip(batch.column("key").to_pylist(), batch.column("doc_id").to_pylist(), texts):
-                *about, found = arranged(doc_id, text or b"", seed, rate, suffix_first)
+            texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
+            for key, doc_id, text, ends in zip(batch.column("key").to_pylist(), batch.column("doc_id").to_pylist(), texts, units(texts)):
+                *about, found = arranged(doc_id, text, ends, seed, rate, suffix_first)
                 out += [(key, doc_id, *about, len(found), i, piece) for i, piece in enumerate(found)]
             yield _batch(out, arrow)
 
@@ -123,30 +134,41 @@ def digests(found: DataFrame) -> DataFrame:
     """
     about = [c for c in found.columns if c != "piece"]
     types = dict(found.dtypes)
-    middle = _ABOUT.format_map(types) + ", piece binary, output_sha256 string"
+    middle = _ABOUT.format_map(types) + ", piece binary, output_sha256 string, restored_sha256 string"
     final = _ABOUT.format_map(types) + ", output_sha256 string, restored_sha256 string"
     middle_arrow, final_arrow = _arrow(found, middle), _arrow(found, final)
 
     def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, digest, section = 0, None, 0
+        seen, digest, section, held, size = 0, None, 0, [], 0
         for batch in slices(batches, "piece"):
             out = []
             for *row, piece in zip(*[batch.column(c).to_pylist() for c in [*about, "piece"]]):
                 form, parts, place = row[3], row[6], row[7]
                 if not seen:
-                    digest, section = sha256(), 0
+                    digest, section, held, size = sha256(), 0, [], 0
                 digest.update(piece)
                 if form != "plain" and piece[:3] in ORDER:
                     section, piece = ORDER[piece[:3]], piece[3:]
                 seen = (seen + 1) % parts
-                out.append((*row[:7], section * _SECTION + place, piece, None if seen else digest.hexdigest()))
+                whole = None if seen else digest.hexdigest()
+                held.append((*row[:7], section * _SECTION + place, piece, whole, None))
+                size += len(piece)
+                if size > HELD_BYTES:
+                    out += held
+                    held = []
+                elif whole:
+                    text = b"".join(p[8] for p in sorted(held, key=itemgetter(7)))
+                    out.append((*row, None, whole, sha256(text).hexdigest()))
             yield _batch(out, middle_arrow)
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, digest, output = 0, None, None
         for batch in slices(batches, "piece"):
             out = []
-            for *row, piece, whole in zip(*[batch.column(c).to_pylist() for c in [*about, "piece", "output_sha256"]]):
+            for *row, piece, whole, text in zip(*[batch.column(c).to_pylist() for c in [*about, "piece", "output_sha256", "restored_sha256"]]):
+                if text:
+                    out.append((*row, whole, text))
+                    continue
                 if not seen:
                     digest, output = sha256(), None
                 digest.update(piece)

@@ -86,5 +86,22 @@ def test_outputs_equal_a_plain_version_and_restore_the_text(spark):
     assert sorted(outputs, key=repr) == sorted(((w[0], w[2], w[5]) for w in want), key=repr)
 
 
+def test_units_of_many_texts_are_found_at_once():
+    texts = ["", " a b ", "", "é\x0b\xa0 x", "\n\t", "a", " b", ""]
+    want = [[len("".join(found[:i + 1]).encode()) for i in range(len(found))]
+            for found in (re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", t) for t in texts)]
+    assert [ends.tolist() for ends in infill.units([t.encode() for t in texts])] == want
+    assert [ends.tolist() for ends in infill.units([b"", b""])] == [[], []]
+
+
+def test_outputs_too_long_to_hold_are_restored_as_well(spark):
+    long = "é word\n" * (infill.HELD_BYTES // 8 + 1_000)
+    rows = [(i, f"{i} {long if i % 2 else 'short text'}") for i in range(40)]
+    want = [_plain_output(*r) for r in rows]
+    assert {w[2] for w in want[1::2]} == {"plain", "psm", "spm"}
+    got = infill.digests(infill.pieces(spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    assert sorted(map(tuple, got)) == [(*w[:5], _sha(w[5]), _sha(r[1])) for w, r in zip(want, rows)]
+
+
 def test_no_documents_give_no_output(spark):
     assert infill.digests(infill.pieces(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
