@@ -24,6 +24,8 @@ from estate.operators.lookup import missing_values, only_values, small
 from estate.plans.common import Tables, bills, people
 from estate.session import side_by_side
 
+ROWS_AT_ONCE = 500_000  # rows of a table whose keys are compared in one task
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -63,18 +65,25 @@ def check_types(t: Tables) -> DataFrame:
 
 
 def key_conflicts(df: DataFrame, table: str) -> DataFrame:
-    """Non-null keys held by two or more rows: row_count and distinct whole rows among them."""
+    """Non-null keys held by two or more rows: row_count and distinct whole rows among them.
+
+    Rows are dealt by key into parts of about `ROWS_AT_ONCE`, so one shuffle
+    serves both counts and the memory of a task does not grow with the table.
+    """
     spec = SPECS[table]
     key = list(spec.key)
-    rows = df.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+    rows = df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+    rows = rows.select(*spec.columns).repartition(1 + df.count() // ROWS_AT_ONCE, *key)
+    rows = rows.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = rows.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.filter(F.col("row_count") > 1).select(
         F.lit(table).alias("table_name"), key_text(key).alias("row_key"), "row_count", "distinct_rows")
 
 
 def check_primary_key(t: Tables) -> DataFrame:
-    return _union([key_conflicts(t[n], n) for n in SPECS])
+    """Key values held by more than one row, over all tables; their sizes are looked up side by side."""
+    spark = next(iter(t.values())).sparkSession
+    return _union(side_by_side(spark, lambda n: key_conflicts(t[n], n), SPECS))
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
