@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate.functions.rules import phone_ok
@@ -64,10 +64,12 @@ def paid_off_bills(t: Tables) -> DataFrame:
     """Bills with a price that complete payments cover, and since when they have been covered without a break.
 
     A reversal reopens a bill, so what counts is the last payment that took
-    the running sum from below the price up to it.
+    the running sum from below the price up to it.  A bill has few payments,
+    and the join has already dealt them by bill, so they are summed where they are.
     """
     due = _complete(_payments(t)).join(_amounts(t).filter("total_amount > 0").drop("submitted_at"), "bill_id")
-    so_far = running_sum(due, "amount", ["bill_id"], ["paid_at", "payment_id"], "so_far")
+    earlier = Window.partitionBy("bill_id").orderBy("paid_at", "payment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = due.withColumn("so_far", F.sum("amount").over(earlier))
     closes = (F.col("so_far") >= F.col("total_amount")) & (F.col("so_far") - F.col("amount") < F.col("total_amount"))
     per = so_far.groupBy("bill_id", "apartment_no", "total_amount").agg(
         F.sum("amount").alias("paid"), F.max(F.when(closes, F.col("paid_at"))).alias("paid_off_at"))

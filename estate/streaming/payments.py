@@ -29,8 +29,11 @@ def start_paid_bills(bills: DataFrame, payments: DataFrame, services: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{store}/arrived", batch_id)
         arrived = read_batches(spark, f"{store}/arrived", before=batch_id + 1)
-        named = arrived.filter(F.col("batch_id") == batch_id).select("bill_id").distinct().checkpoint()
-        rows = arrived.join(small(named), "bill_id", "left_semi")
+        rows, earlier = arrived.filter(F.col("batch_id") == batch_id), arrived.filter(F.col("batch_id") < batch_id)
+        named = rows.select("bill_id").distinct()
+        if not earlier.isEmpty():  # only earlier arrivals have to be looked up
+            named = named.checkpoint()
+            rows = rows.unionByName(earlier.join(small(named), "bill_id", "left_semi"))
         t = {"monthly_bill": rows.filter("kind = 'bill'"), "payment": rows.filter("kind = 'payment'"), "service": services}
         upsert(paid_off_bills(t), store, "paid_bills", "bill_id", judged=named)
 

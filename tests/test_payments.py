@@ -88,3 +88,22 @@ def test_merged_residents_leave_no_reference_behind(spark, scratch):
     pairs = [tuple(r) for r in raw["event_attendee"].select("person_id", "event_id").collect()]
     want = [p for p in pairs if p[0] not in family] + list({(merged.get(p, p), e) for p, e in pairs if p in family})
     assert sorted(want) == sorted(tuple(r) for r in new["event_attendee"].select("person_id", "event_id").collect())
+
+
+def test_paid_off_bills_are_summed_where_the_join_left_them(spark, capsys):
+    """A reversal reopens a bill; made-up payments."""
+    t = {
+        "monthly_bill": spark.sql("select * from values (1L, 'a', 's', timestamp_ntz'2024-01-01 00:00:00'), (2L, 'a', 's', timestamp_ntz'2024-01-02 00:00:00')"
+                                  " as b(bill_id, apartment_no, service_id, submitted_at)"),
+        "service": spark.sql("select 's' as service_id, cast(10 as decimal(19,4)) as cost"),
+        "payment": spark.sql("select payment_id, bill_id, to_timestamp_ntz(day) as paid_at, cast(amount as decimal(19,4)) as amount from values"
+                             " (1L, 1L, '2024-02-01', 10), (2L, 1L, '2024-02-02', -4), (3L, 1L, '2024-02-03', 5), (4L, 2L, '2024-02-01', 9)"
+                             " as p(payment_id, bill_id, day, amount)"),
+    }
+    t["payment"] = t["payment"].unionByName(spark.sql("select 5L as payment_id, 1L as bill_id, to_timestamp_ntz('2024-02-04') as paid_at, cast(2 as decimal(19,4)) as amount"))
+    found = payments.paid_off_bills(t)
+    assert [(r["bill_id"], r["paid_off_at"].isoformat()) for r in found.collect()] == [(1, "2024-02-03T00:00:00")]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "rangepartitioning" not in plan and "ExistingRDD" not in plan
