@@ -56,6 +56,7 @@ LONGEST_KEY = 4  # matching lines of four or more distinct words share at least
 CROWD = 2_000  # a key with more lines is divided, so this bounds what is compared in one place
 CHOICES = 64  # keys of a line for each size of a match, if its first keys are crowded
 NEEDED_BITS = 1 << 23
+SLICE_BYTES = 2 << 20  # smaller than for other operators, since all words of a slice are sorted at once
 _LINE = ["doc_id", "line"]
 _COUNT = np.dtype([("at", "<u2"), ("n", "<u4")])
 
@@ -104,7 +105,7 @@ def counted(docs: DataFrame) -> Counts:
     """How frequent the words of all lines are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             lines = _Lines(batch.column("text"))
             bucket, inverse = np.unique((lines.hashes % np.uint64(BUCKETS)).astype(np.int64), return_inverse=True)
             n = np.bincount(inverse, lines.used, len(bucket)).astype(np.int64)
@@ -161,7 +162,7 @@ def _keyed(docs: DataFrame, counts: Broadcast, frequent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = max(1, counts.value.words // 20)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             lines = _Lines(batch.column("text"), counts.value.levels)
             if not len(lines.doc):
                 continue
@@ -276,7 +277,7 @@ def _read(docs: DataFrame, needed: DataFrame, columns: str, made: Callable[[_Lin
     names = [*_LINE, *(c.split()[0] for c in columns.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             at = batch.column("at").flatten().to_numpy()
             wanted = (shared.value[at >> 6] >> (at & 63)) & 1 == 1
             found = _Lines(batch.column("text"), wanted=lambda doc, line: wanted)
