@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate.llm import bpe, lines, mixing, simhash, toxicity
+from estate.llm.common import short_batches
 from estate.llm.queries import SOURCE_WEIGHTS, ranks_path, toxicity_model
 from estate.session import work_dir
 
@@ -56,6 +57,7 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     docs, folder = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet"), work_dir(spark, "pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
+        with short_batches(spark):
+            stage(spark, docs, root).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

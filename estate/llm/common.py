@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from estate.session import ensure_checkpoint_dir, work_dir
 SLICE_BYTES = 8 << 20
 # A key is hot when it holds more than one in HOT_SHARE of all rows, so fewer than HOT_SHARE keys are hot.
 HOT_SHARE = 500
+ROWS_AT_ONCE = 1_000
 
 
 def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
@@ -38,15 +39,23 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def tidy(spark: SparkSession) -> Iterator[None]:
-    """Files of shuffles are removed as soon as the query that made them ends, for steps that store what they need."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        spark.conf.set(name, usual)
+
+
+def tidy(spark: SparkSession) -> AbstractContextManager[None]:
+    """Files of shuffles are removed as soon as the query that made them ends, for steps that store what they need."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def short_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries run meanwhile send `ROWS_AT_ONCE` rows at a time to Python; both sides hold a batch of texts several times."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
 
 
 def written(df: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ MAX_DOCUMENTS = 4_000
 MAX_CHARS = 20_000
 SLICE_BYTES = 2 << 20  # text scored at once; the arrays of its words take many times as much
 PART = 64  # texts whose subwords are held at once while the sample is read
+WORDS_AT_ONCE = 8_192  # distinct words whose subwords are held at once while texts are scored
 
 
 class Model(NamedTuple):
@@ -133,8 +134,11 @@ def _strength(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
 def probabilities(texts: pa.Array, model: Model) -> np.ndarray:
     """Probability of label 1 for each text; NULL and blank texts get that of a text without known subwords."""
     split = words.split(texts)
-    word, bucket, share = _features(split.distinct)
-    of_word = np.bincount(word, model.weight[bucket] * share, len(split.distinct))
+    of_word = np.zeros(len(split.distinct))
+    for i in range(0, len(of_word), WORDS_AT_ONCE):
+        part = split.distinct.slice(i, WORDS_AT_ONCE)
+        word, bucket, share = _features(part)
+        of_word[i:i + len(part)] = np.bincount(word, model.weight[bucket] * share, len(part))
     doc, code, weight = _weights(split)
     mean = np.bincount(doc, weight * of_word[code], len(texts))
     return 1 / (1 + np.exp(-np.clip(mean + model.bias, -500, 500)))
@@ -175,9 +179,7 @@ def clean(docs: DataFrame, model: Model) -> DataFrame:
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(np.concatenate(
-                    [probabilities(part.column(place), shared.value) < 0.5 for part in slices(iter([batch]), place, SLICE_BYTES)])))
+        for part in slices(batches, place, SLICE_BYTES):
+            yield part.filter(pa.array(probabilities(part.column(place), shared.value) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)

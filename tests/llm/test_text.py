@@ -2,13 +2,17 @@
 
 import os
 import random
+import tracemalloc
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from estate.llm import bpe, exact, language, lines, mixing, simhash, toxicity
 from tests.conftest import data_dir
 
@@ -166,3 +170,28 @@ def test_empty_tables(spark):
     for result in (simhash.groups(none), exact.groups(none), lines.deduplicated(none), toxicity.scored(none, model),
                    language.identified(none, language.fit(none))):
         assert result.count() == 0
+
+
+def test_scoring_many_different_words_takes_little_memory():
+    # made-up words, all different
+    texts = pa.array([" ".join(f"w{i * 1_000 + j:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for j in range(1_000)) for i in range(150)])
+    model = toxicity.Model(np.random.default_rng(1).normal(size=toxicity.BUCKETS).astype(np.float32), 0.1)
+    tracemalloc.start()
+    together = toxicity.probabilities(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+    alone = np.concatenate([toxicity.probabilities(texts.slice(i, 1), model) for i in range(len(texts))])
+    assert np.allclose(together, alone)
+
+
+def test_pipeline_sends_few_texts_at_a_time_to_python(spark, tmp_path, monkeypatch):
+    def sizes(spark, docs, root):
+        return docs.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.num_rows])], names=["rows"]) for b in batches), "rows long")
+
+    spark.range(5_000).selectExpr("id as doc_id", "'text' as text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = [r["rows"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(rows) == 5_000 and max(rows) <= 1_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
