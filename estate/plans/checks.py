@@ -24,7 +24,7 @@ from estate.operators.lookup import missing_values, only_values, small
 from estate.plans.common import Tables, bills, people
 from estate.session import side_by_side
 
-ROWS_AT_ONCE = 500_000  # rows of a table whose keys are compared in one task
+ROWS_AT_ONCE = 500_000  # rows of a table that are compared in one task
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -138,7 +138,9 @@ def check_contract(t: Tables, as_of: dt.date) -> DataFrame:
     b = t["monthly_bill"].select("bill_id", "service_id")
     b = b.join(status, "service_id", "left").withColumn(
         "reason", F.when(F.col("_svc").isNull(), F.lit("unknown_service")).otherwise(F.col("reason")))
-    return b.filter(F.col("reason").isNotNull()).select("bill_id", "service_id", "reason").distinct()
+    found = b.filter(F.col("reason").isNotNull()).select("bill_id", "service_id", "reason")
+    # dealt out first, so no task looks for copies among all bills of a large file split
+    return found.repartition(1 + t["monthly_bill"].count() // ROWS_AT_ONCE, *found.columns).distinct()
 
 
 def ssn_tokens(t: Tables, ring: DataFrame, token_key_id: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Repeated keys are found in parts whose size does not grow with the table."""
+"""Repeated keys and bills are found in parts whose size does not grow with the table."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -18,3 +20,13 @@ def test_repeated_keys_are_counted_in_small_parts(spark, monkeypatch):
     # keys 0 to 99 are held by rows i and i + 300, whose persons i and i + 100 differ
     assert sorted((int(r["row_key"]), r["row_count"], r["distinct_rows"]) for r in found) == [(i, 2, 2) for i in range(100)]
     assert len({r["part"] for r in found}) > 4
+
+
+def test_bills_without_running_contract_are_compared_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(checks, "ROWS_AT_ONCE", 50)
+    t = {"contractor": spark.sql("select 'c' as contractor_id, date'2020-01-01' as contract_end"),
+         "service": spark.sql("select 's' as service_id, 'c' as contractor_id"),
+         "monthly_bill": spark.range(1_000).selectExpr("id % 700 as bill_id", "'s' as service_id")}
+    found = checks.check_contract(t, dt.date(2025, 1, 1)).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r["bill_id"], r["reason"]) for r in found) == [(i, "expired") for i in range(700)]
+    assert len({r["part"] for r in found}) > 10
