@@ -75,12 +75,13 @@ def monthly_bill_details(t: Tables) -> DataFrame:
     """Billing details report: each bill of a known apartment, service and contractor, with the apartment's
     lifetime spend (the whole history, equal on all bills of an apartment)."""
     b = bills(t, ["bill_date", "apartment_no", "service_id"])
-    s = services(t, ["service_name", "cost", "contractor_id"])
+    s = t["service"].select("service_id", "service_name", "cost", "contractor_id")
     totals = apartment_service_total(t, b).select("apartment_no", F.col("service_total").alias("apartment_total"))
     # one row per apartment row: broadcast when the apartment table is small, so bills are
     # never shuffled by a possibly busy apartment
     totals = bounded_by(totals, t["apartment"])
-    return (b.join(s, "service_id").join(contractors(t), "contractor_id").join(totals, "apartment_no")
+    # the names and dates of services come last, so no shuffle of the bills carries them
+    return (b.join(totals, "apartment_no").join(bounded_by(s.join(contractors(t), "contractor_id"), t["service"]), "service_id")
             .select("bill_id", "bill_date", _money("cost").alias("cost"), "apartment_no", "apartment_total",
                     "service_id", "service_name", "contractor_id", "contract_end"))
 

@@ -12,6 +12,14 @@ from estate.operators.lookup import DEFAULT_MAX_ROWS, is_small, small
 Tables = dict[str, DataFrame]
 
 
+class KeyedTables(Tables):
+    """Tables in which every row has a key of its own, so reports need not shuffle them to find repeated rows."""
+
+
+def _distinct(t: Tables, rows: DataFrame) -> DataFrame:
+    return rows if isinstance(t, KeyedTables) else rows.distinct()
+
+
 def bills(t: Tables, cols: Sequence[str] = ()) -> DataFrame:
     """One row per bill_id with the given columns.
 
@@ -19,22 +27,22 @@ def bills(t: Tables, cols: Sequence[str] = ()) -> DataFrame:
     projection that includes bill_id keeps one row per bill.  The shuffle is
     keyed on bill_id, which no hot apartment or service can skew.
     """
-    return t["monthly_bill"].select("bill_id", *[c for c in cols if c != "bill_id"]).distinct()
+    return _distinct(t, t["monthly_bill"].select("bill_id", *[c for c in cols if c != "bill_id"]))
 
 
 def people(t: Tables, cols: Sequence[str] = ()) -> DataFrame:
     """One row per person_id (rows sharing a person_id are exact copies)."""
-    return t["person"].select("person_id", *[c for c in cols if c != "person_id"]).distinct()
+    return _distinct(t, t["person"].select("person_id", *[c for c in cols if c != "person_id"]))
 
 
 def visits(t: Tables, cols: Sequence[str] = ()) -> DataFrame:
     """One row per guest_id (rows sharing a guest_id are exact copies)."""
-    return t["guest"].select("guest_id", *[c for c in cols if c != "guest_id"]).distinct()
+    return _distinct(t, t["guest"].select("guest_id", *[c for c in cols if c != "guest_id"]))
 
 
 def attendances(t: Tables) -> DataFrame:
     """Distinct (person_id, event_id) attendance pairs."""
-    return t["event_attendee"].select("person_id", "event_id").distinct()
+    return _distinct(t, t["event_attendee"].select("person_id", "event_id"))
 
 
 def services(t: Tables, cols: Sequence[str] = ("cost",)) -> DataFrame:

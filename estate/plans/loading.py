@@ -25,13 +25,16 @@ from estate.functions import protect
 from estate.functions.rules import key_text, phone_ok, time_ok
 from estate.model import SPECS, load_levels
 from estate.operators.identity import assign_sequence
-from estate.operators.lookup import in_values, missing_values, small
+from estate.operators.lookup import in_values, is_small, missing_values, small
 from estate.plans.checks import contract_reasons
 from estate.plans.common import Tables
 from estate.session import ensure_checkpoint_dir, side_by_side
 from estate.sources import snapshots
 
 
+REPEATED_KEYS = 2_000_000  # so many keys without further columns can be broadcast
+
+
 class ValidationError(ValueError):
     """Raised when a batch validated in mode 'raise' holds a rejected row; nothing was written."""
 
@@ -63,6 +66,25 @@ def with_repeated_key_flag(rows: DataFrame, key: list[str], flag: str) -> DataFr
     return out.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
+def distinct_rows(raw: DataFrame, columns: list[str], key: list[str]) -> DataFrame:
+    """Distinct rows of `raw` with `_copies` and `_pk`: True when another, different row has the same complete key.
+
+    A row whose key occurs once has no copy, so only the keys are shuffled to
+    count them, and whole rows only where a key is missing or repeated.  If
+    more than `REPEATED_KEYS` keys are repeated, all rows are grouped.
+    """
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    repeated = (raw.filter(complete).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(*key, F.lit(True).alias("_again")).checkpoint())
+    if not is_small(repeated, REPEATED_KEYS):
+        return with_repeated_key_flag(raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")), key, "_pk")
+    marked = raw.select(*columns).join(F.broadcast(repeated), key, "left")
+    alone = complete & F.col("_again").isNull()
+    single = marked.filter(alone).select(*columns, F.lit(1).cast("long").alias("_copies"), F.lit(False).alias("_pk"))
+    others = marked.filter(~alone).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return single.unionByName(with_repeated_key_flag(others, key, "_pk"))
+
+
 def contract_flags(t: Tables, as_of: dt.date) -> DataFrame:
     """One row per known service_id: `_contract`, a reason its contract is not running (NULL if running).
 
@@ -211,8 +233,7 @@ def check_table(name: str, raw: DataFrame, accepted: dict[str, DataFrame], as_of
                 ring: DataFrame | None = None, cipher_key_id: str = "", token_key_id: str = "") -> DataFrame:
     """Distinct rows of `raw` with `_copies` and `rule` (NULL when accepted); the keys are needed for persons only."""
     spec = SPECS[name]
-    rows = raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = with_repeated_key_flag(rows, list(spec.key), "_pk")
+    rows = distinct_rows(raw, spec.columns, list(spec.key))
     required = [c for c in spec.required]
     if name == "person":
         rows = protect_people(rows, ring, cipher_key_id, token_key_id)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from estate.model import SPECS
 from estate.plans import billing, community, loading
-from estate.plans.common import Tables
+from estate.plans.common import KeyedTables, Tables
 from estate.sources import snapshots
 from estate.sources.tables import read_if_written
 from estate.session import ensure_checkpoint_dir, side_by_side
@@ -42,7 +42,8 @@ def nightly_refresh(t: Tables, out_root: str, as_of: dt.date, ring: DataFrame, c
     version = snapshots.new_version()
     base = snapshots.version_path(out_root, version)
     summary = loading.load_into(t, base, as_of, ring, cipher_key_id, token_key_id)
-    accepted = {n: spark.read.parquet(f"{base}/{n}") for n in SPECS}
+    # no two accepted rows share a key
+    accepted = KeyedTables({n: spark.read.parquet(f"{base}/{n}") for n in SPECS})
     counts = [(name, acc) for name, _, acc, _, _ in summary]
     counts.append(("quarantine", sum(rej for _, _, _, rej, _ in summary)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from estate import jobs
 from estate.functions import protect
 from estate.model import SPECS, load_order
-from estate.plans import billing, loading, refresh
+from estate.plans import billing, common, loading, refresh
 from estate.sources import read_tables, snapshots
 from estate.sources.tables import read_if_written
 from tests.conftest import data_dir, spark_rows
@@ -243,3 +243,20 @@ def test_an_exported_month_without_bills_is_emptied(spark, scratch):
         t = {"apartment": apartment, "service": service, "monthly_bill": spark.createDataFrame(kept, SPECS["monthly_bill"].schema)}
         refresh.export_monthly_statements(t, f"{scratch}/statements").collect()
         assert spark.read.parquet(f"{scratch}/statements").count() == len(kept)
+
+
+def test_distinct_rows_count_copies_and_mark_keys_of_different_rows(spark, monkeypatch):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (3, "a"), (3, "b"), (3, "b"), (None, "a"), (None, "a"), (None, "b")]
+    raw = spark.createDataFrame(rows, "key long, value string")
+    want = {(1, "a", 1, False), (2, "a", 2, False), (3, "a", 1, True), (3, "b", 2, True), (None, "a", 2, False), (None, "b", 1, False)}
+    for most in (loading.REPEATED_KEYS, 1):
+        monkeypatch.setattr(loading, "REPEATED_KEYS", most)
+        found = [tuple(r) for r in loading.distinct_rows(raw, ["key", "value"], ["key"]).collect()]
+        assert len(found) == len(want) and set(found) == want
+
+
+def test_reports_over_rows_with_own_keys_do_not_group_whole_bills(spark, capsys):
+    bills = spark.range(5).selectExpr("id as bill_id", "'s' as service_id")
+    common.bills(common.KeyedTables(monthly_bill=bills), ["service_id"]).explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert common.bills({"monthly_bill": bills.union(bills)}, ["service_id"]).count() == 5
