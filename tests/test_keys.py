@@ -24,9 +24,9 @@ def test_repeated_keys_are_counted_in_small_parts(spark, monkeypatch):
 
 def test_bills_without_running_contract_are_compared_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(checks, "ROWS_AT_ONCE", 50)
-    t = {"contractor": spark.sql("select 'c' as contractor_id, date'2020-01-01' as contract_end"),
-         "service": spark.sql("select 's' as service_id, 'c' as contractor_id"),
-         "monthly_bill": spark.range(1_000).selectExpr("id % 700 as bill_id", "'s' as service_id")}
+    t = {"contractor": spark.createDataFrame([("c", dt.date(2020, 1, 1))], "contractor_id string, contract_end date"),
+         "service": spark.createDataFrame([("s0", "c"), ("s1", "c")], "service_id string, contractor_id string"),
+         "monthly_bill": spark.range(1_000).selectExpr("id % 700 as bill_id", "concat('s', id % 700 % 2) as service_id")}
     found = checks.check_contract(t, dt.date(2025, 1, 1)).withColumn("part", F.spark_partition_id()).collect()
     assert sorted((r["bill_id"], r["reason"]) for r in found) == [(i, "expired") for i in range(700)]
     assert len({r["part"] for r in found}) > 10
