@@ -41,16 +41,18 @@ from pyspark.sql import functions as F
 
 from estate.llm import words
 from estate.llm.common import kept, numbered, slices, stored, tidy
-from estate.operators.lookup import small
+from estate.operators.lookup import is_small, small
 
 LEAST_WORDS = 1  # only blank lines are never removed
 SIMILARITY = 0.8
 BLOCKS, BLOCK = 1 << 8, 1 << 16
 BUCKETS = BLOCKS * BLOCK  # words are counted by hash, so the counts have a fixed size; sharing a count only costs time
 STEPS = 8  # counts are kept as logarithms, in one byte with so many steps for each doubling
-FARTHEST = 255  # a key's place in its line is kept in one byte, too
-FREQUENT = 500  # a key expected in more lines gets another word
+FARTHEST = 127  # a key's place in its line is kept in seven bits, beside one that tells keys of several words
+LONG = FARTHEST + 1
+FREQUENT = 1_000  # a key expected in more lines gets another word
 PARTNERS = 4  # lines of a key that a line is compared with at first
+ROWS = 1 << 16  # entries that are compared at once, or one key's if it has more
 MORE = 50  # while a line has no match, it is compared with so many times more
 LONGEST_KEY = 4  # matching lines of four or more distinct words share at least four; smaller sets match only equal ones
 CROWD = 2_000  # a key with more lines is divided, so this bounds what is compared in one place
@@ -83,12 +85,9 @@ class _Lines:
         lengths = np.diff(split.starts)
         long = lengths >= LEAST_WORDS
         self.doc, self.line = self.doc[long], self.line[long]
-        from xxhash import xxh3_64_intdigest
-
-        self.hashes = np.fromiter(map(xxh3_64_intdigest, split.distinct.to_pylist()), np.uint64, len(split.distinct))
+        self.hashes = words.hashed(split.distinct)
         codes = split.codes[np.repeat(long, lengths)]
         owner = np.repeat(np.arange(long.sum()), lengths[long])
-        self.used = np.bincount(codes, minlength=len(self.hashes))
         self.count = np.zeros(len(self.hashes), np.int64) if counts is None else counts[self.hashes % np.uint64(BUCKETS)].astype(np.int64)
         order = np.lexsort((self.hashes, self.count))
         rank = np.empty(len(order), np.int64)
@@ -106,10 +105,10 @@ def counted(docs: DataFrame) -> Counts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            lines = _Lines(batch.column("text"))
-            bucket, inverse = np.unique((lines.hashes % np.uint64(BUCKETS)).astype(np.int64), return_inverse=True)
-            n = np.bincount(inverse, lines.used, len(bucket)).astype(np.int64)
-            bucket, n = bucket[n > 0], n[n > 0]
+            split = words.split(batch.column("text"))
+            at = (words.hashed(split.distinct) % np.uint64(BUCKETS)).astype(np.int64)
+            bucket, inverse = np.unique(at, return_inverse=True)
+            n = np.bincount(inverse, np.bincount(split.codes, minlength=len(at)), len(bucket)).astype(np.int64)
             part = np.empty(len(n), _COUNT)
             part["at"], part["n"] = bucket % BLOCK, n
             ends = np.searchsorted(bucket, np.arange(BLOCKS + 1) * BLOCK) * _COUNT.itemsize
@@ -136,7 +135,7 @@ def counted(docs: DataFrame) -> Counts:
 
 def _long_keys(hashes: list[int], counts: list[float], prefix: int, first: int, total: int,
                frequent: int) -> list[tuple[int, int]]:
-    """(key, place of its last word) for keys that begin with a frequent word of the prefix.
+    """(key, most words before it that are not shared) for keys that begin with a frequent word of the prefix.
 
     The k-th shared word of two matching lines lies within the first
     prefix + k - 1 words of both, and whether a key is long enough depends only
@@ -146,7 +145,7 @@ def _long_keys(hashes: list[int], counts: list[float], prefix: int, first: int,
     while open_keys:
         last, length, expected, key = open_keys.pop()
         if length == LONGEST_KEY or expected <= frequent:
-            keys.append((key, last))
+            keys.append((key, last - length + 1))
             continue
         for i in range(last + 1, min(prefix + length, len(hashes))):
             mixed = ((key ^ hashes[i]) * 0x9E3779B97F4A7C15 + length) & 0xFFFFFFFFFFFFFFFF
@@ -157,7 +156,7 @@ def _long_keys(hashes: list[int], counts: list[float], prefix: int, first: int,
 def _keyed(docs: DataFrame, counts: Broadcast, frequent: int) -> DataFrame:
     """Each line long enough: where it stands, a 128-bit hash of its set, size, parity map and keys.
 
-    A key's last byte is its place in the line.
+    A key's last byte is its place in the line, and whether it is of several words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,18 +171,18 @@ def _keyed(docs: DataFrame, counts: Broadcast, frequent: int) -> DataFrame:
             place = np.arange(len(h)) - lines.start[lines.owner]
             within = (place < prefix[lines.owner]) & (lines.size[lines.owner] >= LONGEST_KEY)
             short = within & (n > 1) & (n <= frequent)  # a word that occurs once has no match
-            owner, key, at = [lines.owner[short]], [h[short]], [place[short]]
+            owner, key, at = [lines.owner[short]], [h[short]], [np.minimum(place[short], FARTHEST)]
             begins = lines.start + np.bincount(lines.owner, within & (n <= frequent), len(lines.size)).astype(np.int64)
             for i in np.unique(lines.owner[within & (n > frequent)]).tolist():
                 a, b = lines.start[i], lines.start[i] + min(lines.size[i], prefix[i] + LONGEST_KEY)
                 found = _long_keys(h[a:b].tolist(), n[a:b].tolist(), int(prefix[i]), int(begins[i] - a), total, frequent)
                 owner.append(np.full(len(found), i))
                 key.append(np.array([k for k, _ in found], np.uint64))
-                at.append(np.array([p for _, p in found], np.int64))
+                at.append(np.minimum(np.array([p for _, p in found], np.int64), FARTHEST) | LONG)
             owner, key, at = map(np.concatenate, (owner, key, at))
             order = np.argsort(owner, kind="stable")
             offsets = pa.array(np.searchsorted(owner[order], np.arange(len(lines.doc) + 1)), pa.int32())
-            keys = words.mix(key[order]) & ~np.uint64(FARTHEST) | np.minimum(at[order], FARTHEST).astype(np.uint64)
+            keys = words.mix(key[order]) & ~np.uint64(LONG | FARTHEST) | at[order].astype(np.uint64)
             columns = [np.add.reduceat(words.mix(h), lines.start), np.add.reduceat(words.mix(h ^ np.uint64(0x5bd1e995)), lines.start),
                        np.bitwise_xor.reduceat(np.where(half == 0, bit, np.uint64(0)), lines.start),
                        np.bitwise_xor.reduceat(np.where(half == 1, bit, np.uint64(0)), lines.start)]
@@ -198,66 +197,61 @@ def _keyed(docs: DataFrame, counts: Broadcast, frequent: int) -> DataFrame:
              "keys array<long>")
 
 
-def _likely(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether rows i and j, which share a key, pass the bounds that every matching pair satisfies."""
-    size, place = x["size"], x["place"]
-    both = size[i] + size[j]
-    overlap = both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
-    good = np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j]) - 1e-9
-    good &= ((np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j]) >= overlap)
-             | (np.maximum(place[i], place[j]) == FARTHEST))
-    unlike = sum(np.bitwise_count((x[m][i] ^ x[m][j]).view(np.uint64)).astype(np.int64) for m in ("map_a", "map_b"))
-    return good & (unlike <= both - 2 * overlap)
-
-
 def _pairs(entries: DataFrame, low: int, high: int) -> DataFrame:
     """(x, y) lines that share a key and may match, y the earlier one.
 
     Of the lines that an `open` line x may match in a key, counted from the
     earliest one and then backwards from x, it gets number `low` up to `high`.
     """
-    names = [*_LINE, "size", "place", "map_a", "map_b", "open"]
-    grouped = entries.select("key", *names).repartition("key").sortWithinPartitions("key", *_LINE)
+    info = F.shiftleft(F.col("size").cast("long"), 8).bitwiseOR(F.shiftleft("place", 1)).bitwiseOR(F.col("open").cast("int"))
+    grouped = entries.select("key", *_LINE, info.alias("info"), "map_a", "map_b").repartition("key").sortWithinPartitions("key")
+
+    def joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        rows = rows.take(pc.sort_indices(rows, [(n, "ascending") for n in ("key", *_LINE)]))
+        key, info, map_a, map_b = (rows.column(n).to_numpy() for n in ("key", "info", "map_a", "map_b"))
+        size = info >> 8
+        # The words that two matching lines share all stand at or after the first of them, and its key is in both lines.
+        # So in that key either line has as many words left as the match needs: (size + other size) * SIMILARITY / (1 + SIMILARITY).
+        spare = (size - (info >> 1 & FARTHEST)) * (1 + SIMILARITY) - size * SIMILARITY + 1e-6
+        asked = size * SIMILARITY
+        begin = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
+        first = np.repeat(begin, np.diff(np.append(begin, len(key))))
+        i = np.flatnonzero((np.arange(len(first)) > first) & (info & 1 == 1))
+        met, left, right, back = np.zeros(len(first), np.int64), [i[:0]], [i[:0]], 0
+        while len(i):
+            j = i - back if back else first[i]
+            near = np.flatnonzero((spare[i] >= asked[j]) & (spare[j] >= asked[i]))
+            a, b = i[near], j[near]
+            unlike = sum(np.bitwise_count((m[a] ^ m[b]).view(np.uint64)).astype(np.int64) for m in (map_a, map_b))
+            good = unlike <= (size[a] + size[b]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+            a, b = a[good], b[good]
+            wanted = met[a] >= low
+            left.append(a[wanted])
+            right.append(b[wanted])
+            met[a] += 1
+            back += 1
+            i = i[(met[i] < high) & (i - back > first[i])]
+        sides = [pa.StructArray.from_arrays([rows.column(n).combine_chunks().take(pa.array(np.concatenate(at))) for n in _LINE], _LINE)
+                 for at in (left, right)]
+        return pa.record_batch(sides, names=["x", "y"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def joined(rows: pa.Table) -> pa.RecordBatch:
-            x = {n: rows.column(n).to_numpy() for n in ["key", *names[1:]]}
-            begin = np.flatnonzero(np.diff(x["key"], prepend=x["key"][:1] - 1))
-            lengths = np.diff(np.append(begin, len(x["key"])))
-            first = np.repeat(begin, lengths)
-            i = np.flatnonzero((np.arange(len(first)) > first) & x["open"])
-            met, left, right, back = np.zeros(len(first), np.int64), [], [], 0
-            while len(i):
-                j = i - back if back else first[i]
-                good = _likely(x, i, j)
-                wanted = good & (met[i] >= low)
-                left.append(i[wanted])
-                right.append(j[wanted])
-                met[i[good]] += 1
-                back += 1
-                i = i[(met[i] < high) & (i - back > first[i])]
-            if not left:
-                left = right = [i]
-            left, right = np.concatenate(left), np.concatenate(right)
-            sides = [pa.StructArray.from_arrays([rows.column(n).combine_chunks().take(pa.array(at)) for n in _LINE], _LINE)
-                     for at in (left, right)]
-            return pa.record_batch(sides, names=["x", "y"])
-
+        held, count = [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = batch.column("key").to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
-            if held and (cut or held[-1].column("key")[-1].as_py() != keys[0]):
-                yield joined(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            elif cut:
-                yield joined(pa.Table.from_batches([batch.slice(0, cut)]))
-            held.append(batch.slice(cut))
+            if count >= ROWS:
+                keys = batch.column("key").to_numpy()
+                last = held[-1].column("key")[-1].as_py()
+                cut = int(np.searchsorted(keys, last, "right"))  # the last key may go on in this batch
+                if cut < len(keys):
+                    yield joined([*held, batch.slice(0, cut)])
+                    held, count, batch = [], 0, batch.slice(cut)
+            held.append(batch)
+            count += batch.num_rows
         if held:
-            yield joined(pa.Table.from_batches(held))
+            yield joined(held)
 
     kind = f"struct<doc_id: {dict(entries.dtypes)['doc_id']}, line: int>"
     return grouped.mapInArrow(run, f"x {kind}, y {kind}")
@@ -273,6 +267,9 @@ def _read(docs: DataFrame, needed: DataFrame, columns: str, made: Callable[[_Lin
     bitmap[marks["place"].to_numpy(np.int64)] = marks["bits"]
     lines = docs.select("doc_id", "text", F.transform(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), lambda i: F.pmod(
         F.xxhash64("doc_id", i), F.lit(NEEDED_BITS)).cast("int")).alias("at"))
+    holders = needed.select("doc_id").distinct()
+    if is_small(holders):
+        lines = lines.join(F.broadcast(holders), "doc_id", "left_semi")
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     names = [*_LINE, *(c.split()[0] for c in columns.split(", "))]
 
@@ -348,7 +345,7 @@ def _sized(docs: DataFrame, members: DataFrame) -> DataFrame:
         return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))]
 
     keyed = _read(docs, members, "keys array<long>", made).join(members, _LINE)
-    return keyed.select(*members.columns, F.lit(FARTHEST).alias("place"), F.explode("keys").alias("key"))
+    return keyed.select(*members.columns, F.lit(0).alias("place"), F.explode("keys").alias("key"))
 
 
 def _crowded(entries: DataFrame, crowd: int) -> DataFrame:
@@ -403,8 +400,11 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT, crowd: int = CROWD) -> Dat
 
     line = [*_LINE, "size", "map_a", "map_b"]
     key, place = F.shiftright("entry", 8), F.col("entry").bitwiseAND(FARTHEST).cast("int")
-    entries = sets.select(*line, F.explode("keys").alias("entry")).select(*line, place.alias("place"), key.alias("key"))
-    crowded = _crowded(entries, crowd)
+    found = sets.select(*line, F.explode("keys").alias("entry"))
+    entries = found.select(*line, place.alias("place"), key.alias("key"))
+    # a word of its own is a key in at most `frequent` lines, or slightly more since counts are rounded
+    many = found.filter(F.col("entry").bitwiseAND(LONG) > 0) if 2 * frequent <= crowd else found
+    crowded = _crowded(many.select(key.alias("key")), crowd)
     if crowded.isEmpty():
         matched = _matched(docs, entries)
     else:

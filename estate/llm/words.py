@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
+LONG_WORD = 256
 
 
 class Words(NamedTuple):
@@ -33,6 +34,31 @@ def split(texts: pa.Array) -> Words:
     return Words(codes, starts, flat.dictionary)
 
 
+def hashed(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, eight bytes of all words at a time; long words are hashed one by one."""
+    from xxhash import xxh3_64_intdigest
+
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    at, left = ends[:-1], np.diff(ends)
+    data = np.concatenate([np.frombuffer(words.buffers()[2] or b"", np.uint8), np.zeros(8, np.uint8)])
+    eights = np.lib.stride_tricks.sliding_window_view(data, 8)
+    hashes = mix(left.astype(np.uint64) + _PRIME)
+    long = np.flatnonzero(left > LONG_WORD)
+    open_words = np.flatnonzero((left > 0) & (left <= LONG_WORD))
+    while len(open_words):
+        part = eights[at[open_words]].view("<u8").ravel()
+        rest = np.minimum(left[open_words], 8).astype(np.uint64)
+        part &= np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - rest * np.uint64(8))
+        hashes[open_words] = mix(hashes[open_words] ^ part)
+        at, left = at + 8, left - 8
+        open_words = open_words[left[open_words] > 0]
+    for i in long.tolist():
+        hashes[i] = xxh3_64_intdigest(words[i].as_py())
+    return hashes
+
+
 def letters(words: pa.Array) -> pa.Array:
     """The words without anything but letters, so `word,` and `word%%%` are the same word."""
     return pc.replace_substring_regex(words, r"[^\p{L}\p{M}]+", "")

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from estate.llm import bpe, exact, language, lines, mixing, simhash, toxicity
+from estate.llm import bpe, exact, language, lines, mixing, simhash, toxicity, words
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, row string, score double"  # with names that the operators use too
@@ -113,6 +113,27 @@ def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
     assert 0 < largest.value <= 1.2 * lines.CROWD
 
 
+def test_matching_lines_meet_only_where_enough_words_are_left(spark, monkeypatch):
+    formed, pairs = [], lines._pairs
+
+    def watched(entries, low, high):
+        formed.append(pairs(entries, low, high).count())
+        return pairs(entries, low, high)
+
+    monkeypatch.setattr(lines, "_pairs", watched)
+    # made-up lines of 40 words, each twice but for its last word
+    texts = [" ".join(f"w{i}x{j}" for j in range(39)) + f" {last}{i}" for i in range(50) for last in "ab"]
+    assert lines.firsts(_docs(spark, texts)).count() == 50
+    assert formed[0] <= 50 * 5  # 36 words must be shared, so a line's fifth is the last where they can begin
+
+
+def test_hashes_depend_on_the_word_alone():
+    texts = ["", "a", "b", "ab", "ba", "é", "abcdefgh", "abcdefghi", "x" * 256, "x" * 257, "x" * 5_000, *(f"w{i}" for i in range(50_000))]
+    hashes = words.hashed(pa.array(texts))
+    assert len(set(hashes.tolist())) == len(texts)
+    assert (words.hashed(pa.array(texts[::-1]))[::-1] == hashes).all() and (words.hashed(pa.array(texts).slice(3)) == hashes[3:]).all()
+
+
 def test_removing_lines_keeps_rows_columns_and_blank_lines(spark):
     docs = _docs(spark, ["one two three four five\nend", "end\n \nONE two three four five\nEnd of it", None, ""])
     out = lines.deduplicated(docs)
