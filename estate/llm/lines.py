@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate.llm import words
-from estate.llm.common import kept, numbered, slices, stored, tidy
+from estate.llm.common import ROWS_AT_ONCE, kept, numbered, short_batches, slices, stored, tidy
 from estate.operators.lookup import is_small, small
 
 LEAST_WORDS = 1  # only blank lines are never removed
@@ -397,6 +397,7 @@ def firsts(docs: DataFrame, frequent: int = FREQUENT, crowd: int = CROWD) -> Dat
     counts = docs.sparkSession.sparkContext.broadcast(counted(docs))
     order = F.struct(*_LINE, "size", "map_a", "map_b", "keys")
     sets = stored(_keyed(docs, counts, frequent).groupBy("set_a", "set_b").agg(F.min(order).alias("set")).select("set.*"))
+    counts.unpersist()
 
     line = [*_LINE, "size", "map_a", "map_b"]
     key, place = F.shiftright("entry", 8), F.col("entry").bitwiseAND(FARTHEST).cast("int")
@@ -424,14 +425,14 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     of their own, and those without one come last.
     """
     rows = numbered(docs)
-    with tidy(docs.sparkSession):
+    with tidy(docs.sparkSession), short_batches(docs.sparkSession):
         found = firsts(rows.select("doc_id", "row.text"))
     stay = found.groupBy("doc_id").agg(F.collect_set("line").alias("stay"))
     rows = rows.join(stay, "doc_id", "left").select("row", "stay")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             texts = [text if text is None else "\n".join(
                 line for i, line in enumerate(text.split("\n")) if i in lines or len(line.split()) < LEAST_WORDS)
                 for text, lines in zip(batch.column("row").field("text").to_pylist(),

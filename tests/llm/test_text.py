@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from estate.llm import bpe, exact, language, lines, mixing, simhash, toxicity, words
+from estate.llm.common import ROWS_AT_ONCE
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, row string, score double"  # with names that the operators use too
@@ -127,6 +128,13 @@ def test_matching_lines_meet_only_where_enough_words_are_left(spark, monkeypatch
     assert formed[0] <= 50 * 5  # 36 words must be shared, so a line's fifth is the last where they can begin
 
 
+def test_removing_lines_sends_few_texts_at_a_time_to_python(spark, monkeypatch):
+    sizes, counted, name = [], lines.counted, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    monkeypatch.setattr(lines, "counted", lambda docs: sizes.append(int(spark.conf.get(name))) or counted(docs))
+    lines.deduplicated(_docs(spark, ["one two", "two one"]))
+    assert sizes == [ROWS_AT_ONCE] and int(spark.conf.get(name)) > ROWS_AT_ONCE
+
+
 def test_hashes_depend_on_the_word_alone():
     texts = ["", "a", "b", "ab", "ba", "é", "abcdefgh", "abcdefghi", "x" * 256, "x" * 257, "x" * 5_000, *(f"w{i}" for i in range(50_000))]
     hashes = words.hashed(pa.array(texts))
